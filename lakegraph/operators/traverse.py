@@ -1,0 +1,68 @@
+"""Frontier-based traversal over edge DataFrames.
+
+Breadth-first search advances one level per join; visited nodes are removed with an
+anti-join, so each node enters the frontier once per source and the state never holds
+paths, only (source, node, level). Long loops are checkpointed to keep plans short.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _maybe_checkpoint(df: DataFrame, step: int, every: int = 4) -> DataFrame:
+    return df.checkpoint(eager=True) if every and step % every == 0 else df
+
+
+def bfs_levels(
+    adj: DataFrame,
+    sources: DataFrame,
+    max_depth: int,
+    src_col: str = "src",
+    dst_col: str = "dst",
+) -> DataFrame:
+    """Least number of hops from each source to every node reachable within max_depth.
+
+    `adj` holds directed (src, dst) pairs; `sources` has columns (source, node). Returns
+    (source, node, level), level 0 for the source itself.
+    """
+    a = adj.select(F.col(src_col).alias("node"), F.col(dst_col).alias("nbr")).distinct()
+    visited = sources.select("source", "node").distinct().withColumn("level", F.lit(0))
+    frontier = visited.select("source", "node")
+    for step in range(1, max_depth + 1):
+        nxt = (
+            frontier.join(a, "node")
+            .select("source", F.col("nbr").alias("node"))
+            .distinct()
+            .join(visited.select("source", "node"), ["source", "node"], "left_anti")
+        )
+        nxt = _maybe_checkpoint(nxt, step)
+        visited = visited.unionByName(nxt.withColumn("level", F.lit(step)))
+        frontier = nxt
+    return visited
+
+
+def shortest_path_counts(
+    adj: DataFrame, sources: DataFrame, max_depth: int
+) -> DataFrame:
+    """Level and number of shortest paths (sigma) from each source to reachable nodes.
+
+    Path counts are summed per level over the frontier's in-edges, as in the forward phase
+    of Brandes' algorithm; returns (source, node, level, sigma).
+    """
+    a = adj.select(F.col("src").alias("node"), F.col("dst").alias("nbr")).distinct()
+    visited = sources.select("source", "node").distinct().withColumns({"level": F.lit(0), "sigma": F.lit(1).cast("double")})
+    frontier = visited
+    for step in range(1, max_depth + 1):
+        nxt = (
+            frontier.join(a, "node")
+            .groupBy("source", F.col("nbr").alias("node"))
+            .agg(F.sum("sigma").alias("sigma"))
+            .join(visited.select("source", "node"), ["source", "node"], "left_anti")
+            .withColumn("level", F.lit(step))
+        )
+        nxt = _maybe_checkpoint(nxt, step)
+        visited = visited.unionByName(nxt.select("source", "node", "level", "sigma"))
+        frontier = nxt.select("source", "node", "level", "sigma")
+    return visited
