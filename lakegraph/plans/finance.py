@@ -1003,3 +1003,39 @@ def stocks_in_industry(spark: SparkSession, base: str, industry: str = "Solar Eq
         .select("stock_id", "ticker", "company", money("current_price").alias("current_price"))
         .orderBy(_desc("current_price"), "stock_id")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, one view per table) stating what some of the queries above return.
+
+TOP_PORTFOLIOS_SQL = r"""
+WITH inv AS (SELECT DISTINCT * FROM investors),
+     acc AS (SELECT DISTINCT * FROM accounts),
+     hol AS (SELECT DISTINCT holding_id, account_id,
+                    CASE WHEN regexp_full_match(current_value, '[+-]?[0-9]+(\.[0-9]+)?')
+                         THEN TRY_CAST(current_value AS DECIMAL(24,6)) END AS v
+             FROM holdings)
+SELECT i.customer_id,
+       i.first_name || ' ' || i.last_name AS customer_name,
+       CAST(ROUND(SUM(h.v), 2) AS DECIMAL(18,2)) AS total_portfolio_value
+FROM inv i JOIN acc a ON a.customer_id = i.customer_id JOIN hol h ON h.account_id = a.account_id
+GROUP BY i.customer_id, i.first_name, i.last_name
+HAVING SUM(h.v) IS NOT NULL
+ORDER BY total_portfolio_value DESC, i.customer_id
+LIMIT 10
+"""
+
+TRANSACTION_STATUS_SUMMARY_SQL = r"""
+WITH t AS (SELECT DISTINCT transaction_id, status,
+                  CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(amount AS DECIMAL(24,6)) END AS amt
+           FROM transfers)
+SELECT status, COUNT(*) AS count, CAST(ROUND(COALESCE(SUM(amt), 0), 2) AS DECIMAL(18,2)) AS total_amount
+FROM t GROUP BY status
+"""
+
+STOCKS_PER_COMPANY_SQL = r"""
+SELECT c.company_id, c.name, c.industry, COUNT(*) AS stock_count
+FROM (SELECT DISTINCT * FROM stocks) s JOIN (SELECT DISTINCT * FROM companies) c ON s.company_id = c.company_id
+GROUP BY c.company_id, c.name, c.industry
+"""
