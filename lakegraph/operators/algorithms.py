@@ -748,19 +748,21 @@ def fastrp(nodes: DataFrame, edges: DataFrame, dimension: int = 128, iteration_w
 
     Each node starts from a sparse random sign vector drawn by hashing (node, dimension,
     seed) with density 1/3; each iteration averages neighbours' vectors; the embedding is
-    the weighted sum of the L2-normalised iteration vectors. Vectors are kept long (one
-    row per node and dimension) so every step is a join and a group-by.
+    the weighted sum of the L2-normalised iteration vectors. Vectors are kept long (one row
+    per node and non-zero dimension), so an iteration is a join on the neighbour and a
+    group-by on (node, dimension) that Spark combines map-side, even at hub nodes.
     """
     und = _cp(both_directions(undirected_simple(edges)))
-    dims = nodes.sparkSession.range(dimension).select(F.col("id").cast("int").alias("j"))
     r = _hash_unit(F.col("id"), F.col("j").cast("string"), F.lit(str(seed)))
-    init = nodes.select("id").join(F.broadcast(dims), how="inner").select(
-        "id", "j", (F.when(r < 1 / 6, -math.sqrt(3.0)).when(r < 2 / 6, math.sqrt(3.0)).otherwise(0.0)).alias("x")
+    init = (
+        nodes.select("id", F.explode(F.sequence(F.lit(0), F.lit(dimension - 1))).alias("j"))
+        .select("id", "j", (F.when(r < 1 / 6, -math.sqrt(3.0)).when(r < 2 / 6, math.sqrt(3.0)).otherwise(0.0)).alias("x"))
+        .filter(F.col("x") != 0)
     )
     deg = und.groupBy(F.col("node").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
     cur = _cp(init)
     total = None
-    for i, wt in enumerate(iteration_weights):
+    for wt in iteration_weights:
         nxt = (
             und.join(cur.withColumnRenamed("id", "nbr"), "nbr")
             .groupBy(F.col("node").alias("id"), "j")
@@ -775,11 +777,27 @@ def fastrp(nodes: DataFrame, edges: DataFrame, dimension: int = 128, iteration_w
         )
         total = part if total is None else total.unionByName(part)
         cur = nxt
-    emb = total.groupBy("id", "j").agg(F.sum("x").alias("x"))
-    emb = nodes.select("id").join(F.broadcast(dims), how="inner").join(emb, ["id", "j"], "left").fillna(0.0, ["x"])
-    return emb.groupBy("id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("j", "x"))), lambda s: s["x"]).alias("embedding")
+    # At most `dimension` entries per node; densify them, nodes without neighbours get zeros.
+    sparse = total.groupBy("id", "j").agg(F.sum("x").alias("x")).groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("j", "x"))).alias("m")
     )
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(dimension - 1)), lambda j: F.coalesce(F.element_at(F.col("m"), j), F.lit(0.0))
+    )
+    return nodes.select("id").join(sparse, "id", "left").select("id", dense.alias("embedding"))
+
+
+def indexed_adjacency(und: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(adjacency: node, idx 1..deg, nbr) and (degrees: node, deg) of an undirected edge list.
+
+    Indexes come from a range-partitioned ranking, so a hub's neighbours are spread over
+    several tasks rather than sorted in one.
+    """
+    from lakegraph.operators.relational import global_rank
+
+    adj = global_rank(und.select("node", "nbr"), ["node"], [("nbr", False)], {"idx": "row_number"})
+    deg = und.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
+    return _cp(adj), _cp(deg)
 
 
 def random_walks(
@@ -790,53 +808,72 @@ def random_walks(
     return_factor: float = 1.0,
     in_out_factor: float = 1.0,
     seed: int = 42,
+    max_tries: int = 8,
 ) -> DataFrame:
     """Second-order biased walks (Grover and Leskovec 2016) on the undirected graph.
 
-    Each step joins the walkers to the neighbours of their current node and draws the next
-    one by an exponential race over hashed uniforms: weight 1/p to return, 1 to stay near
-    the previous node, 1/q to move outward. Returns (walk_id, walk) with node ids.
+    A step draws a neighbour uniformly by index: the walker's hashed uniform picks an index
+    below its node's degree, and one equi-join on (node, index) fetches that neighbour, so
+    a walker at a hub touches one adjacency row, not all of them. The return (p) and
+    in-out (q) bias is applied by rejection: a proposal is accepted with probability
+    weight / max weight (1/p to go back, 1 to stay near the previous node, 1/q to move
+    out); a walker still rejected after max_tries takes its last proposal. Steps are kept
+    as (walk_id, step, node) rows and assembled into walks once at the end.
+    Returns (walk_id, walk) with node ids.
     """
     und = _cp(both_directions(undirected_simple(edges)))
-    reps = nodes.sparkSession.range(walks_per_node).select(F.col("id").cast("int").alias("r"))
-    walkers = nodes.select("id").join(F.broadcast(reps), how="inner").select(
+    adj, deg = indexed_adjacency(und)
+    biased = not (return_factor == 1.0 and in_out_factor == 1.0)
+    w_back, w_near, w_out = 1.0 / return_factor, 1.0, 1.0 / in_out_factor
+    w_max = max(w_back, w_near, w_out)
+    walkers = nodes.select(
+        "id", F.explode(F.sequence(F.lit(0), F.lit(walks_per_node - 1))).alias("r")
+    ).select(
         F.concat_ws("#", "id", F.col("r").cast("string")).alias("walk_id"),
         F.col("id").alias("cur"),
         F.lit(None).cast("string").alias("prev"),
-        F.array("id").alias("walk"),
     )
     walkers = _cp(walkers)
-    biased = not (return_factor == 1.0 and in_out_factor == 1.0)
-    adj_pairs = und.select(F.col("node").alias("prev"), F.col("nbr").alias("cand"), F.lit(True).alias("near"))
+    steps = walkers.select("walk_id", F.lit(0).alias("step"), F.col("cur").alias("node"))
+    near = und.select(F.col("node").alias("prev"), F.col("nbr").alias("cand"), F.lit(True).alias("near"))
+
+    def propose(w: DataFrame, step: int, attempt: int) -> DataFrame:
+        u = _hash_unit(F.col("walk_id"), F.lit(f"{step}.{attempt}"), F.lit(str(seed)))
+        pick = (F.floor(u * F.col("deg")) + 1).cast("long")
+        return (
+            w.join(deg.withColumnRenamed("node", "cur"), "cur")
+            .withColumn("idx", pick)
+            .join(adj.select(F.col("node").alias("cur"), "idx", F.col("nbr").alias("cand")), ["cur", "idx"])
+            .drop("idx", "deg")
+        )
+
     for step in range(1, walk_length):
-        cand = walkers.join(und.select(F.col("node").alias("cur"), F.col("nbr").alias("cand")), "cur")
-        if biased:
-            cand = cand.join(adj_pairs, ["prev", "cand"], "left")
-            w = (
-                F.when(F.col("cand") == F.col("prev"), F.lit(1.0 / return_factor))
-                .when(F.col("near"), F.lit(1.0))
-                .otherwise(F.lit(1.0 / in_out_factor))
-            )
+        if not biased:
+            moved = propose(walkers, step, 0)
         else:
-            w = F.lit(1.0)
-        u = _hash_unit(F.col("walk_id"), F.lit(str(step)), F.col("cand"), F.lit(str(seed)))
-        race = -F.log(F.greatest(u, F.lit(1e-12))) / w
-        nxt = (
-            cand.withColumn("race", race)
-            .groupBy("walk_id")
-            .agg(F.min(F.struct("race", "cand", "cur", "walk")).alias("b"))
-            .select(
-                "walk_id",
-                F.col("b.cand").alias("cur"),
-                F.col("b.cur").alias("prev"),
-                F.concat(F.col("b.walk"), F.array(F.col("b.cand"))).alias("walk"),
-            )
-        )
-        stuck = walkers.join(nxt.select("walk_id"), "walk_id", "left_anti")
-        walkers = nxt.unionByName(stuck)
-        if step % 5 == 0 or step == walk_length - 1:
-            walkers = _cp(walkers)
-    return walkers.select("walk_id", "walk")
+            pending, moved = walkers, None
+            for attempt in range(max_tries):
+                cand = propose(pending, step, attempt).join(near, ["prev", "cand"], "left")
+                weight = (
+                    F.when(F.col("prev").isNull(), F.lit(w_max))
+                    .when(F.col("cand") == F.col("prev"), F.lit(w_back))
+                    .when(F.col("near"), F.lit(w_near))
+                    .otherwise(F.lit(w_out))
+                )
+                v = _hash_unit(F.col("walk_id"), F.lit(f"{step}.{attempt}.accept"), F.lit(str(seed)))
+                last = attempt == max_tries - 1
+                ok = F.lit(True) if last else (v * F.lit(w_max) < weight)
+                cand = _cp(cand.withColumn("_ok", ok).drop("near"))
+                took = cand.filter("_ok").drop("_ok")
+                moved = took if moved is None else moved.unionByName(took)
+                pending = cand.filter(~F.col("_ok")).select("walk_id", "cur", "prev")
+        walkers = _cp(moved.select("walk_id", F.col("cand").alias("cur"), F.col("cur").alias("prev")))
+        steps = steps.unionByName(walkers.select("walk_id", F.lit(step).alias("step"), F.col("cur").alias("node")))
+        if step % 10 == 0:
+            steps = _cp(steps)
+    return steps.groupBy("walk_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("step", "node"))), lambda s: s["node"]).alias("walk")
+    )
 
 
 def node2vec(nodes: DataFrame, edges: DataFrame, dimension: int = 64, walk_length: int = 80, walks_per_node: int = 10,
