@@ -29,7 +29,7 @@ MAX_PHRASES = 5000
 CAUTION_ORDER = ("Conservative", "Moderate", "Aggressive")
 
 
-def _vocabulary(df: DataFrame, key: str, label: str) -> list[tuple[str, str]]:
+def vocabulary(df: DataFrame, key: str, label: str) -> list[tuple[str, str]]:
     rows = df.select(key, label).limit(MAX_PHRASES + 1).collect()
     if len(rows) > MAX_PHRASES:
         raise ValueError(f"phrase table has more than {MAX_PHRASES} rows")
@@ -65,7 +65,7 @@ def _profile_links(b: Book) -> tuple[DataFrame, DataFrame]:
 
 def _mentions(b: Book, vocab_df: DataFrame, key: str, label: str) -> DataFrame:
     """(customer_id, source_path, label, n): phrase occurrences per linked profile and label."""
-    vocab = _vocabulary(vocab_df, key, label)
+    vocab = vocabulary(vocab_df, key, label)
     profiles, links = _profile_links(b)
     per_page = profiles.select("source_path", F.explode(phrase_counts(F.col("lc"), vocab)).alias("m")).select(
         "source_path", F.col("m.label").alias("label"), F.col("m.n").alias("n")

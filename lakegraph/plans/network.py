@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegraph.functions.casts import money
 from lakegraph.operators import algorithms as A
+from lakegraph.operators.relational import global_rank
 from lakegraph.sources.book import Book
 
 
@@ -219,8 +220,8 @@ def transfer_link_prediction(spark: SparkSession, base: str, dimension: int = 64
     pairs = pairs.withColumn("test", u < F.lit(test_fraction)).checkpoint(eager=True)
     train_edges = pairs.filter(~F.col("test")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     emb = A.fastrp(nodes, train_edges, dimension).checkpoint(eager=True)
-    ids = nodes.select("id", F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("id")).alias("ix"))
-    ids = ids.checkpoint(eager=True)
+    # Number the nodes 1..n without a single-partition window, for hashed partner draws.
+    ids = global_rank(nodes.select("id"), [], [("id", False)], {"ix": "row_number"}).checkpoint(eager=True)
     n = ids.count()
     neg = (
         pairs.select("a", "b", "test")
