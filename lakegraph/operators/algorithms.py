@@ -505,61 +505,58 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, iterations: int = 10)
     return labels
 
 
-def louvain(nodes: DataFrame, edges: DataFrame, levels: int = 3, iterations: int = 10) -> DataFrame:
+def louvain(nodes: DataFrame, edges: DataFrame, levels: int = 3, iterations: int = 10, seed: int = 42) -> DataFrame:
     """Modularity-raising communities over several levels (Blondel et al. 2008).
 
-    Undirected, weighted by the number of distinct links. Each round every node computes
-    the modularity gain of joining each neighbouring community and moves to the best one
-    with a positive gain; to avoid two nodes swapping forever, even rounds only move to
-    communities with a smaller id and odd rounds to a larger one. After the moves settle
-    the graph is contracted to one node per community and the next level starts.
-    Returns (id, community, level_count).
+    The graph is undirected and weighted (a distinct link weighs 1). A level works on a
+    symmetric adjacency (u, v, w) whose self-loops hold weight inside contracted nodes.
+    Each round every node weighs its neighbouring communities c by the modularity gain
+    kin(u, c) - k_u * tot_c / 2m (tot_c without u for its own community) and moves to the
+    best one when it beats staying. Moves are simultaneous, so only a hashed half of the
+    nodes may move in a round, which stops pairs from swapping forever. A level ends when
+    nothing moves or after `iterations` rounds; the graph is then contracted to one node per
+    community. Returns (id, community, levels).
     """
-    pairs = undirected_simple(edges).withColumn("w", F.lit(1.0))
-    # Working graph: (a, b, w) undirected with a < b, plus self weights from contraction.
+    pairs = undirected_simple(edges)
+    adj = _cp(
+        pairs.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(1.0).alias("w")).unionByName(
+            pairs.select(F.col("b").alias("u"), F.col("a").alias("v"), F.lit(1.0).alias("w"))
+        )
+    )
     membership = _cp(nodes.select("id", F.col("id").alias("community")))
-    g_edges = _cp(pairs.select(F.col("a").alias("u"), F.col("b").alias("v"), "w"))
-    g_self = None  # (u, w) internal weight of contracted nodes
-    total = g_edges.agg(F.sum("w")).first()[0] or 0.0
-    if total == 0:
+    m2 = adj.agg(F.sum("w")).first()[0] or 0.0
+    if m2 == 0:
         return membership.withColumn("levels", F.lit(0))
-    m2 = 2.0 * total
-    done_levels = 0
+    done = 0
     for level in range(levels):
-        und = g_edges.select("u", "v", "w").unionByName(g_edges.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
-        und = _cp(und)
-        k = und.groupBy("u").agg(F.sum("w").alias("k"))
-        if g_self is not None:
-            k = k.join(g_self, "u", "full_outer").select("u", (F.coalesce("k", F.lit(0.0)) + 2 * F.coalesce("sw", F.lit(0.0))).alias("k"))
-        k = _cp(k)
+        k = _cp(adj.groupBy("u").agg(F.sum("w").alias("k")))
         comm = _cp(k.select("u", F.col("u").alias("c"), "k"))
-        moved_any = False
+        moved_level = False
         for it in range(iterations):
             tot = comm.groupBy("c").agg(F.sum("k").alias("tot"))
-            # weight from u to each neighbouring community
             kin = (
-                und.join(comm.select(F.col("u").alias("v"), F.col("c").alias("cv")), "v")
+                adj.filter(F.col("u") != F.col("v"))
+                .join(comm.select(F.col("u").alias("v"), F.col("c").alias("cv")), "v")
                 .groupBy("u", "cv")
                 .agg(F.sum("w").alias("kin"))
             )
-            cur = comm.join(tot, "c")
             cand = (
-                kin.join(cur.select("u", "c", "k", F.col("tot").alias("tot_own")), "u")
-                .join(tot.select(F.col("c").alias("cv"), F.col("tot").alias("tot_c")), "cv")
-            )
-            own_kin = cand.filter(F.col("cv") == F.col("c")).select("u", F.col("kin").alias("kin_own"))
-            cand = cand.filter(F.col("cv") != F.col("c")).join(own_kin, "u", "left").withColumn(
-                "kin_own", F.coalesce("kin_own", F.lit(0.0))
+                kin.join(comm.select("u", F.col("c").alias("own"), "k"), "u")
+                .join(tot.select(F.col("c").alias("cv"), "tot"), "cv")
+                .withColumn("tot", F.when(F.col("cv") == F.col("own"), F.col("tot") - F.col("k")).otherwise(F.col("tot")))
+                .withColumn("gain", F.col("kin") - F.col("k") * F.col("tot") / F.lit(m2))
             )
-            gain = (F.col("kin") - F.col("kin_own")) / F.lit(total) - F.col("k") * (
-                F.col("tot_c") - (F.col("tot_own") - F.col("k"))
-            ) / F.lit(m2 * total)
-            direction = (F.col("cv") < F.col("c")) if it % 2 == 0 else (F.col("cv") > F.col("c"))
+            stay = cand.filter(F.col("cv") == F.col("own")).select("u", F.col("gain").alias("stay"))
+            # A node alone in its community gains nothing by staying.
+            alone = comm.join(tot, "c").filter(F.col("tot") == F.col("k")).select("u", F.lit(0.0).alias("stay0"))
             best = (
-                cand.withColumn("gain", gain)
-                .filter((F.col("gain") > 1e-12) & direction)
+                cand.filter(F.col("cv") != F.col("own"))
                 .groupBy("u")
-                .agg(F.max(F.struct("gain", (F.lit(0) - F.length("cv")).alias("_l"), "cv")).alias("b"))
+                .agg(F.max(F.struct("gain", (-F.xxhash64("cv")).alias("_t"), "cv")).alias("b"))
+                .join(stay, "u", "left")
+                .join(alone, "u", "left")
+                .filter(F.col("b.gain") > F.coalesce("stay", "stay0", F.lit(0.0)) + F.lit(1e-12))
+                .filter(_hash_unit(F.col("u"), F.lit(f"{level}.{it}"), F.lit(str(seed))) < 0.5)
                 .select("u", F.col("b.cv").alias("nc"))
             )
             best = _cp(best)
@@ -567,33 +564,22 @@ def louvain(nodes: DataFrame, edges: DataFrame, levels: int = 3, iterations: int
                 if it > 0:
                     break
                 continue
-            moved_any = True
+            moved_level = True
             comm = _cp(comm.join(best, "u", "left").select("u", F.coalesce("nc", "c").alias("c"), "k"))
-        if not moved_any:
+        if not moved_level:
             break
-        done_levels += 1
-        # Map original nodes through this level and contract the graph.
+        done += 1
+        cu = comm.select("u", F.col("c").alias("cu"))
         membership = _cp(
-            membership.join(comm.select(F.col("u").alias("community"), F.col("c").alias("nc")), "community").select(
-                "id", F.col("nc").alias("community")
-            )
+            membership.join(cu.withColumnRenamed("u", "community"), "community").select("id", F.col("cu").alias("community"))
         )
-        cu = comm.select("u", F.col("c").alias("cu"))
-        mapped = g_edges.join(cu, "u").join(cu.select(F.col("u").alias("v"), F.col("cu").alias("cv")), "v")
-        inside = mapped.filter(F.col("cu") == F.col("cv")).groupBy(F.col("cu").alias("u")).agg(F.sum("w").alias("sw"))
-        if g_self is not None:
-            prev = g_self.join(cu, "u").groupBy(F.col("cu").alias("u")).agg(F.sum("sw").alias("sw"))
-            inside = inside.unionByName(prev).groupBy("u").agg(F.sum("sw").alias("sw"))
-        g_self = _cp(inside)
-        g_edges = _cp(
-            mapped.filter(F.col("cu") != F.col("cv"))
-            .select(F.least("cu", "cv").alias("u"), F.greatest("cu", "cv").alias("v"), "w")
-            .groupBy("u", "v")
+        adj = _cp(
+            adj.join(cu, "u")
+            .join(cu.select(F.col("u").alias("v"), F.col("cu").alias("cv")), "v")
+            .groupBy(F.col("cu").alias("u"), F.col("cv").alias("v"))
             .agg(F.sum("w").alias("w"))
         )
-        if g_edges.isEmpty():
-            break
-    return membership.withColumn("levels", F.lit(done_levels))
+    return membership.withColumn("levels", F.lit(done))
 
 
 def partition_modularity(membership: DataFrame, edges: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def transfer_label_propagation(spark: SparkSession, base: str, iterations: int =
     )
 
 
-def transfer_louvain(spark: SparkSession, base: str, levels: int = 3, iterations: int = 10) -> DataFrame:
+def transfer_louvain(spark: SparkSession, base: str, levels: int = 2, iterations: int = 5) -> DataFrame:
     """Louvain communities of accounts, with community size and the partition's modularity."""
     nodes, edges = transfer_graph(Book(spark, base))
     mem = A.louvain(nodes, edges, levels, iterations).checkpoint(eager=True)
@@ -279,7 +279,7 @@ def customer_segments(spark: SparkSession, base: str) -> DataFrame:
     nodes = nodes.checkpoint(eager=True)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     pr = A.pagerank(nodes, both)
-    comm = A.louvain(nodes, edges)
+    comm = A.louvain(nodes, edges, levels=2, iterations=5)
     cust = comm.join(pr, "id").filter(F.col("id").startswith("Customer:"))
     return cust.groupBy(F.col("community").alias("segment")).agg(
         F.count(F.lit(1)).alias("size"), F.avg("score").alias("avg_influence")

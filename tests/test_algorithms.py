@@ -113,3 +113,16 @@ def test_shortest_paths_and_counts(spark):
     p = spark.createDataFrame(pairs, "source string, target string")
     got = {(r.source, r.target): (r.hops, r.path_count) for r in A.shortest_paths(e, p, 4).collect()}
     assert got == want
+
+
+def test_louvain_finds_planted_communities(spark):
+    groups = [[f"G{g}M{i}" for i in range(6)] for g in range(3)]
+    edges = [(a, b) for grp in groups for a, b in itertools.combinations(grp, 2)]
+    edges += [("G0M0", "G1M0"), ("G1M1", "G2M1")]  # one bridge between neighbouring groups
+    ids = [x for grp in groups for x in grp]
+    nodes, e = _frames(spark, ids, edges)
+    comm = {r.id: r.community for r in A.louvain(nodes, e).collect()}
+    assert all(len({comm[x] for x in grp}) == 1 for grp in groups)
+    assert len({comm[grp[0]] for grp in groups}) == 3
+    q = A.partition_modularity(A.louvain(nodes, e), e).first()[0]
+    assert q > 0.5
