@@ -8,7 +8,7 @@ the state backwards, and any batching gives the same result.
 
 The streaming aggregation keeps one winner per account in Spark's state store
 (checkpointed), and emits only the accounts a micro-batch changed (update mode). Those rows
-are upserted into the state table as a change log; deletes are kept as tombstones so an
+are appended to the state table as a change log; deletes are kept as tombstones so an
 older upsert arriving after a delete cannot bring the account back.
 """
 

@@ -4,7 +4,7 @@ Pages are read as a stream. A streaming aggregation per source_path keeps, in th
 store, the current delivery (latest arrived_at, ties to the larger file_id), the number of
 deliveries and the set of distinct content fingerprints. Each micro-batch then:
 
-* upserts the changed paths into the documents table (a change log, see state.py);
+* appends the changed paths to the documents table (a change log, see state.py);
 * chunks only pages whose current fingerprint has no chunks yet, so a byte-identical
   re-delivery does no work; chunks are keyed by (source_path, fingerprint), and readers keep
   only the current fingerprint's chunks, so stale chunks of replaced versions drop out.
@@ -96,8 +96,10 @@ def current_documents(spark: SparkSession, target: str) -> DataFrame:
 def current_chunks(spark: SparkSession, target: str) -> DataFrame:
     """Chunks of each page's current version only."""
     docs = current_documents(spark, target).select("source_path", "fingerprint")
-    chunks = spark.read.parquet(f"{target}/chunks").drop("batch")
-    return chunks.join(docs, ["source_path", "fingerprint"], "left_semi")
+    chunks = spark.read.parquet(f"{target}/chunks").drop("batch", "attempt")
+    # A replayed batch may have written the same chunks twice; keep one per position.
+    current = chunks.join(docs, ["source_path", "fingerprint"], "left_semi")
+    return current.dropDuplicates(["source_path", "fingerprint", "index"])
 
 
 def refresh_research_documents_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -33,3 +33,21 @@ def test_account_sync_batches_late_rows_replays_and_restart(spark):
     # A restart with the same checkpoint reads nothing new and changes nothing.
     start_account_sync(spark, source, f"{work}/state", f"{work}/ckpt").awaitTermination()
     assert sorted(tuple(r) for r in account_state(spark, f"{work}/state").collect()) == first
+
+
+def test_page_refresh_chunks_match_batch(spark, odd):
+    from lakegraph.plans.document_graph import document_chunks
+    from lakegraph.sources.book import Book
+    from lakegraph.streaming.documents import current_chunks, current_documents, start_page_refresh
+
+    work = tempfile.mkdtemp(prefix="pages-test-")
+    source = f"{odd}/profile_pages*.parquet"
+    start_page_refresh(spark, source, work, f"{work}/ckpt").awaitTermination()
+    start_page_refresh(spark, source, work, f"{work}/ckpt").awaitTermination()
+    _, batch_chunks = document_chunks(Book(spark, odd).profile_pages)
+    docs = current_documents(spark, work)
+    assert docs.count() == docs.select("source_path").distinct().count()
+    got = sorted((r.source_path, r["index"], r.text) for r in current_chunks(spark, work).select("source_path", "index", "text").collect())
+    want_docs = {r.document_id: r.source_path for r in Book(spark, odd).profile_pages.selectExpr("md5(source_path) AS document_id", "source_path").distinct().collect()}
+    want = sorted((want_docs[r.document_id], r["index"], r.text) for r in batch_chunks.select("document_id", "index", "text").collect())
+    assert got == want
