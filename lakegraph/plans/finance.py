@@ -1039,3 +1039,52 @@ SELECT c.company_id, c.name, c.industry, COUNT(*) AS stock_count
 FROM (SELECT DISTINCT * FROM stocks) s JOIN (SELECT DISTINCT * FROM companies) c ON s.company_id = c.company_id
 GROUP BY c.company_id, c.name, c.industry
 """
+
+BANK_DEPOSITS_SQL = r"""
+WITH acc AS (SELECT DISTINCT account_id, bank_id,
+                    CASE WHEN regexp_full_match(balance, '[+-]?[0-9]+(\.[0-9]+)?')
+                         THEN TRY_CAST(balance AS DECIMAL(24,6)) END AS bal
+             FROM accounts)
+SELECT b.bank_id, b.name AS bank_name, b.bank_type, COUNT(*) AS num_accounts,
+       CAST(ROUND(SUM(a.bal), 2) AS DECIMAL(18,2)) AS total_deposits
+FROM (SELECT DISTINCT * FROM banks) b JOIN acc a ON a.bank_id = b.bank_id
+GROUP BY b.bank_id, b.name, b.bank_type
+ORDER BY total_deposits DESC NULLS LAST, b.bank_id
+LIMIT 5
+"""
+
+HIGH_INCOME_INVESTORS_SQL = r"""
+WITH inv AS (SELECT DISTINCT customer_id, first_name, last_name,
+                    CASE WHEN regexp_full_match(annual_income, '[+-]?[0-9]+') THEN TRY_CAST(annual_income AS INTEGER) END AS annual_income,
+                    CASE WHEN regexp_full_match(credit_score, '[+-]?[0-9]+') THEN TRY_CAST(credit_score AS INTEGER) END AS credit_score
+             FROM investors)
+SELECT customer_id, first_name, last_name, annual_income, credit_score
+FROM inv WHERE annual_income > 100000 AND credit_score > 700
+ORDER BY annual_income DESC, customer_id
+LIMIT 10
+"""
+
+MULTI_BANK_CUSTOMERS_SQL = r"""
+WITH inv AS (SELECT DISTINCT customer_id, first_name, last_name FROM investors),
+     acc AS (SELECT DISTINCT a.customer_id, a.bank_id FROM accounts a JOIN (SELECT DISTINCT bank_id FROM banks) b USING (bank_id))
+SELECT i.customer_id, i.first_name || ' ' || i.last_name AS customer_name,
+       COUNT(*) AS num_banks, list_sort(list(a.bank_id)) AS bank_ids
+FROM inv i JOIN acc a ON a.customer_id = i.customer_id
+GROUP BY i.customer_id, i.first_name, i.last_name
+HAVING COUNT(*) >= 2
+"""
+
+MONTHLY_VOLUME_SQL = r"""
+WITH t AS (SELECT DISTINCT transaction_id,
+                  CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(amount AS DECIMAL(24,6)) END AS amt,
+                  CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN TRY_CAST(transaction_date AS DATE) END AS d
+           FROM transfers)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, COUNT(*) AS transaction_count,
+       CAST(ROUND(SUM(amt), 2) AS DECIMAL(18,2)) AS total_volume,
+       CAST(ROUND(AVG(amt), 2) AS DOUBLE) AS avg_transaction_size
+FROM t WHERE d IS NOT NULL
+GROUP BY 1, 2
+ORDER BY year DESC, month DESC
+"""
