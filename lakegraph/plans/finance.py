@@ -1088,3 +1088,37 @@ FROM t WHERE d IS NOT NULL
 GROUP BY 1, 2
 ORDER BY year DESC, month DESC
 """
+
+SECTOR_ALLOCATION_SQL = r"""
+WITH hol AS (SELECT DISTINCT holding_id, account_id, stock_id,
+                    CASE WHEN regexp_full_match(current_value, '[+-]?[0-9]+(\.[0-9]+)?')
+                         THEN TRY_CAST(current_value AS DECIMAL(24,6)) END AS v
+             FROM holdings),
+     per AS (
+       SELECT c.sector, CAST(ROUND(SUM(h.v), 2) AS DECIMAL(18,2)) AS sector_value
+       FROM hol h
+       JOIN (SELECT DISTINCT account_id FROM accounts) a ON a.account_id = h.account_id
+       JOIN (SELECT DISTINCT stock_id, company_id FROM stocks) s ON s.stock_id = h.stock_id
+       JOIN (SELECT DISTINCT company_id, sector FROM companies) c ON c.company_id = s.company_id
+       WHERE c.sector IS NOT NULL
+       GROUP BY c.sector)
+SELECT sector, sector_value,
+       CAST(ROUND(sector_value * 100 / SUM(sector_value) OVER (), 2) AS DOUBLE) AS pct_of_total
+FROM per
+"""
+
+CROSS_BANK_FLOW_SQL = r"""
+WITH t AS (SELECT DISTINCT transaction_id, from_account_id, to_account_id,
+                  CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(amount AS DECIMAL(24,6)) END AS amt
+           FROM transfers),
+     ab AS (SELECT DISTINCT a.account_id, b.bank_id, b.name
+            FROM accounts a JOIN (SELECT DISTINCT bank_id, name FROM banks) b ON a.bank_id = b.bank_id)
+SELECT f.bank_id AS from_bank_id, g.bank_id AS to_bank_id, f.name AS from_bank, g.name AS to_bank,
+       COUNT(*) AS transaction_count, CAST(ROUND(SUM(t.amt), 2) AS DECIMAL(18,2)) AS total_amount
+FROM t JOIN ab f ON f.account_id = t.from_account_id JOIN ab g ON g.account_id = t.to_account_id
+WHERE f.bank_id <> g.bank_id
+GROUP BY 1, 2, 3, 4
+ORDER BY total_amount DESC NULLS LAST, from_bank_id, to_bank_id
+LIMIT 10
+"""
