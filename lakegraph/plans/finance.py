@@ -242,11 +242,12 @@ def customer_financial_profile(spark: SparkSession, base: str, customer_id: str
     inv = b.investors.filter(F.col("customer_id") == customer_id).select(
         "customer_id", full_name().alias("customer_name")
     )
-    acc = b.accounts.filter(F.col("customer_id") == customer_id).select(
+    acc = b.where("accounts", F.col("customer_id") == customer_id).select(
         "account_id", "customer_id", "account_type", "balance", "bank_id"
     )
     banks = b.banks.select("bank_id", F.col("name").alias("bank_name"))
-    pos = b.holdings.join(b.stocks.select("stock_id", "ticker"), "stock_id", "inner").select(
+    held = b.where("holdings", key_in=("account_id", acc))
+    pos = held.join(b.stocks.select("stock_id", "ticker"), "stock_id", "inner").select(
         "account_id", "holding_id", "ticker", "shares", "current_value"
     )
     rows = inv.join(acc, "customer_id").join(banks, "bank_id").join(pos, "account_id", "left")
@@ -769,7 +770,8 @@ def account_statement(
     if direction not in ("sent", "received", "both"):
         raise ValueError("direction must be 'sent', 'received' or 'both'")
     b = Book(spark, base)
-    t = b.transfers
+    # Only the account's own transfers are read and de-duplicated.
+    t = b.where("transfers", (F.col("from_account_id") == account_id) | (F.col("to_account_id") == account_id))
     parts = []
     if direction in ("sent", "both"):
         parts.append(

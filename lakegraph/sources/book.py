@@ -88,6 +88,22 @@ class Book:
     def _clean(self, name: str) -> DataFrame:
         return typed(distinct_rows(self.raw(name), TABLE_KEYS[name]), TYPED_COLUMNS[name])
 
+    def where(self, name: str, condition=None, key_in: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """A book table restricted before de-duplication and casting.
+
+        `condition` is a Column over the raw (text) columns and `key_in` a (column, frame)
+        pair for a semi-join. Repeated keys are identical rows, so restricting first gives
+        the same rows as restricting the clean table, but the filter reaches the Parquet
+        scan and only the matching rows are shuffled for de-duplication.
+        """
+        raw = self.raw(name)
+        if condition is not None:
+            raw = raw.filter(condition)
+        if key_in is not None:
+            col, frame = key_in
+            raw = raw.join(frame.select(F.col(col)).distinct(), col, "left_semi")
+        return typed(distinct_rows(raw, TABLE_KEYS[name]), TYPED_COLUMNS[name])
+
     @cached_property
     def investors(self) -> DataFrame:
         return self._clean("investors")
