@@ -319,8 +319,8 @@ def unrealized_gain(spark: SparkSession, base: str, account_id: str | None = Non
     h = b.holdings
     acc = b.accounts.select("account_id")
     if account_id is not None:
-        h = h.filter(F.col("account_id") == account_id)
-        acc = acc.filter(F.col("account_id") == account_id)
+        h = b.where("holdings", F.col("account_id") == account_id)
+        acc = b.where("accounts", F.col("account_id") == account_id).select("account_id")
     per_acc = h.join(acc, "account_id", "left_semi").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("position_count"),
         F.sum("current_value").alias("value"),
@@ -340,14 +340,18 @@ def portfolio_overview(
 ) -> DataFrame:
     """Every holding of one investor, one account or everyone, largest value first."""
     b = Book(spark, base)
-    acc = b.accounts.select("account_id", "customer_id")
+    cond = None
     if customer_id is not None:
-        acc = acc.filter(F.col("customer_id") == customer_id)
+        cond = F.col("customer_id") == customer_id
     if account_id is not None:
-        acc = acc.filter(F.col("account_id") == account_id)
+        by_acc = F.col("account_id") == account_id
+        cond = by_acc if cond is None else cond & by_acc
+    acc = (b.accounts if cond is None else b.where("accounts", cond)).select("account_id", "customer_id")
+    # With a lookup key only that investor's or account's holdings are read.
+    held = b.holdings if cond is None else b.where("holdings", key_in=("account_id", acc))
     comp = b.companies.select("company_id", F.col("name").alias("company_name"))
     rows = (
-        b.holdings.join(acc, "account_id", "left_semi")
+        held.join(acc, "account_id", "left_semi")
         .join(b.stocks.select("stock_id", "ticker", "company_id"), "stock_id", "inner")
         .join(comp, "company_id", "left")
     )
