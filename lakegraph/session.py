@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from the running session; a job never invents a machine-local folder.
+    Read from the running session (spark.checkpoint.dir). Only a local-mode session with no
+    folder set gets a fresh temporary one, since all its tasks share one machine; on a
+    cluster a missing setting is an error, never a machine-local folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="lakegraph-checkpoints-")
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()

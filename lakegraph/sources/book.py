@@ -19,6 +19,7 @@ from lakegraph.functions.casts import (
     strict_int,
     strict_long,
 )
+from lakegraph.session import checkpoint_root
 from lakegraph.sources.raw import TABLE_KEYS, read_raw_table
 
 # Typed columns per book table: column -> strict cast.
@@ -78,6 +79,8 @@ class Book:
     """The investment book under `base`, typed and de-duplicated on first use."""
 
     def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+        # Iterative jobs cut lineage with checkpoints; make sure the session has a folder.
+        checkpoint_root(spark)
         self.spark = spark
         self.base = base
         self.fmt = fmt
