@@ -1128,3 +1128,12 @@ GROUP BY 1, 2, 3, 4
 ORDER BY total_amount DESC NULLS LAST, from_bank_id, to_bank_id
 LIMIT 10
 """
+
+STOCKS_IN_INDUSTRY_SQL = r"""
+SELECT s.stock_id, s.ticker, c.name AS company,
+       CAST(ROUND(CASE WHEN regexp_full_match(s.current_price, '[+-]?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(s.current_price AS DECIMAL(24,6)) END, 2) AS DECIMAL(18,2)) AS current_price
+FROM (SELECT DISTINCT * FROM stocks) s JOIN (SELECT DISTINCT * FROM companies) c ON s.company_id = c.company_id
+WHERE c.industry = 'Solar Equipment'
+ORDER BY current_price DESC NULLS LAST, s.stock_id
+"""
