@@ -1137,3 +1137,21 @@ FROM (SELECT DISTINCT * FROM stocks) s JOIN (SELECT DISTINCT * FROM companies) c
 WHERE c.industry = 'Solar Equipment'
 ORDER BY current_price DESC NULLS LAST, s.stock_id
 """
+
+HIGH_VALUE_TRANSFERS_SQL = r"""
+WITH t AS (SELECT DISTINCT transaction_id, from_account_id, to_account_id, description,
+                  CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(amount AS DECIMAL(24,6)) END AS amt,
+                  CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN TRY_CAST(transaction_date AS DATE) END AS d
+           FROM transfers),
+     ids AS (SELECT DISTINCT account_id FROM accounts)
+SELECT transaction_id, from_account_id AS sender, to_account_id AS recipient,
+       CAST(ROUND(amt, 2) AS DECIMAL(18,2)) AS amount, d AS date, description
+FROM t
+WHERE amt > 1000
+  AND from_account_id IN (SELECT account_id FROM ids)
+  AND to_account_id IN (SELECT account_id FROM ids)
+ORDER BY amt DESC, transaction_id
+LIMIT 10
+"""
