@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 DEFAULT_CONF = {
@@ -39,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path and sc.master.startswith("local"):
+        if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
             path = tempfile.mkdtemp(prefix="lakegraph-checkpoints-")
         if path:
             sc.setCheckpointDir(path)
@@ -54,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for a job's own intermediate output."""
     return f"{checkpoint_root(spark)}/lakegraph/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and gives the planner the
+    real size of what was written.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
