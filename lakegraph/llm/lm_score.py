@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.llm.byte_model import ByteModel, count_codes
+from lakegraph.llm.samples import in_part
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -122,13 +123,8 @@ def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 2_000
     )
 
 
-def held_out(part: int, of: int):
-    """Whether a document belongs to the held-out part: crc32 of its id as text, modulo `of`."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == part
-
-
 def score_corpus(spark: SparkSession, base: str) -> DataFrame:
     """Scores of all documents by models that learn from nine tenths of them."""
     docs = read_raw_table(spark, base, "documents").select("doc_id", "text")
-    scored = score_documents(docs, docs.filter(~held_out(0, 10)))
-    return scored.select("doc_id", held_out(0, 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scored = score_documents(docs, docs.filter(~in_part(0, 10)))
+    return scored.select("doc_id", in_part(0, 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
