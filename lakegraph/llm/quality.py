@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.llm.samples import in_part, labelled_sample
@@ -140,22 +140,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int =
     return PassageAttention().fit([np.frombuffer(f, np.float32).reshape(-1, N_FEATURES) for f in rows["features"]], rows["label"].to_numpy(float))
 
 
-def score_quality(docs: DataFrame, model: PassageAttention) -> DataFrame:
-    """(doc_id, score) for every row of `docs`: how likely its whole text is good prose.
+def quality_score(text: Column | str, model: PassageAttention) -> Column:
+    """How likely each whole text is good prose, 0 to 1; a null or empty text is one empty passage."""
 
-    Null and empty texts are scored as one empty passage; repeated rows score alike.
-    """
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = [model.score([encode_passages(t) for t in batch["text"].iloc[i : i + 256]]) for i in range(0, len(batch), 256)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": np.concatenate([*scores, np.zeros(0)])})
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            scores = [model.score([encode_passages(t) for t in texts.iloc[i : i + 256]]) for i in range(0, len(texts), 256)]
+            yield pd.Series(np.concatenate([*scores, np.zeros(0)]))
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return score(text)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality of all documents by a model that learns from four fifths of the labels."""
     docs = read_raw_table(spark, base, "documents")
     model = train_quality_model(docs, read_raw_table(spark, base, "labels").filter(~in_part(0, 5)))
-    return score_quality(docs, model).select("doc_id", in_part(0, 5).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", quality_score("text", model).alias("score"))
+    return scored.select("doc_id", in_part(0, 5).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -41,7 +41,11 @@ class TermLookup(dict):
 
 
 def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
-    """Terms of `sample` (text, label 0 or 1) found in label 1 more often than chance allows, best first."""
+    """Terms of `sample` (text, label 0 or 1) that mostly label 1 uses, more than chance allows, best first.
+
+    Equal texts count once, else every word of a much copied document would look telling.
+    """
+    sample = sample.dropDuplicates(["text", "label"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,7 +63,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
     part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
     hits, n = F.col("hits"), F.col("n")
     evidence = 2 * (part(hits, n * share) + part(n - hits, n * (1 - share)))
-    kept = counts.withColumn("evidence", evidence).filter((hits > n * share) & (F.col("evidence") >= MIN_EVIDENCE))
+    kept = counts.withColumn("evidence", evidence).filter((hits > n * max(0.5, share)) & (F.col("evidence") >= MIN_EVIDENCE))
     return [bytes(r["term"]) for r in kept.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
 
 
@@ -105,8 +109,8 @@ class NearestExamples:
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 5_000, neighbours: int = 15) -> DataFrame:
     """(doc_id, score, evidence, cosines, terms) for every row of `docs` (doc_id, text).
 
-    The vector space holds the words, word beginnings and word endings that labelled toxic
-    documents use significantly more often; document frequencies are counted over all texts. The
+    The vector space holds the words, word beginnings and word endings found mostly and
+    significantly in labelled toxic documents; document frequencies are counted over all texts. The
     score is the toxic share among the nearest examples, each weighted by its squared
     cosine, with the overall toxic share counting as one more vote. `evidence` lists those
     examples' ids.
