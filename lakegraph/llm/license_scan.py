@@ -11,6 +11,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegraph.llm.samples import slices
 from lakegraph.sources.raw import read_raw_table
 
 # Phrases that must stand word by word, with their labels.
@@ -119,7 +120,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     phrases, notices = tuple(map(tuple, phrases)), tuple(map(tuple, notices))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 tokens = normal_words(text)

@@ -17,12 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegraph.llm.samples import slices
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
 CORE = 64
 PIECE = 1 << 18
 STEP = 8
+MAX_BROADCAST_BYTES = 64 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,18 +80,34 @@ def covered(marks: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
     return spans
 
 
+def beside_text(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
+    """`texts` with the ranges (at, first, last) of their key as a list; texts without any are left out.
+
+    The ranges are broadcast while they stay below 64 MB, so that texts aren't shuffled; beyond that both sides are.
+    """
+    grouped = materialize(ranges.groupBy("key").agg(F.collect_list(F.struct("at", "first", "last")).alias("ranges")), name)
+    size = grouped.agg(F.sum(F.size("ranges") * 24 + 48)).first()[0] or 0
+    return texts.join(F.broadcast(grouped) if size <= MAX_BROADCAST_BYTES else grouped, "key")
+
+
 def settle(samples: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Sort out `samples` (key, core, span, at, first, last): starts that repeat, and places still open.
 
-    `core` names the bytes that all strings of a place share, `span` all bytes they cover. Equal
-    spans repeat all their starts; a core that occurs once says that none repeats. What is open are
+    `core` names the bytes that all strings of a place share, `span` all bytes they cover. A core that
+    occurs once says that nothing repeats there; equal spans repeat all their starts. What is open are
     single spans of a repeated core, with one example of each other span of that core.
     """
+    same = F.min("span") == F.max("span")
+    cores = materialize(samples.groupBy("core").agg(F.count("*").alias("n"), same.alias("same")).filter("n > 1").select("core", "same"), f"{name}-cores")
+    mixed_only = lambda c: F.when(~F.col("same"), F.col(c)).alias(c)
+    found = materialize(samples.join(cores, "core").select("key", "at", "first", "last", "same", mixed_only("core"), mixed_only("span")), f"{name}-found")
+    mixed = found.filter("not same")
     place = F.min(F.struct("key", "at", "first", "last")).alias("place")
-    spans = materialize(samples.groupBy("core", "span").agg(F.count("*").alias("n"), place), f"{name}-spans")
-    repeated = materialize(spans.filter("n > 1").select("core", "span"), f"{name}-repeated")
-    mixed = materialize(spans.groupBy("core").agg(F.count("*").alias("spans"), F.min("n").alias("fewest")).filter("spans > 1 and fewest = 1").select("core"), f"{name}-mixed")
-    return samples.join(repeated, ["core", "span"]).select("key", "first", "last"), spans.join(mixed, "core").select("place.*")
+    spans = materialize(mixed.groupBy("span").agg(F.count("*").alias("n"), F.min("core").alias("core"), place), f"{name}-spans")
+    repeated = materialize(spans.filter("n > 1").select("span"), f"{name}-repeated")
+    unlike = materialize(spans.groupBy("core").agg(F.min("n").alias("fewest")).filter("fewest = 1").select("core"), f"{name}-unlike")
+    columns = ["key", "first", "last"]
+    return found.filter("same").select(columns).unionAll(mixed.join(repeated, "span").select(columns)), spans.join(unlike, "core").select("place.*")
 
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
@@ -100,10 +118,13 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     Only ranges where a copied passage begins or ends reach the next level.
     """
     digest = xxhash.xxh64_intdigest
-    as_long = lambda x: np.array(x, np.uint64).view(np.int64)
+
+    def named(keys: list[int], places: list[tuple[int, int, int]], cores: list[int], spans: list[int]) -> pd.DataFrame:
+        out = pd.DataFrame(np.array(places, np.int64).reshape(-1, 3), columns=["at", "first", "last"])
+        return out.assign(key=np.array(keys, np.int64), core=np.array(cores, np.uint64).view(np.int64), span=np.array(spans, np.uint64).view(np.int64))
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, places, cores, spans = [], [], [], []
             for key, data in zip(batch["key"], batch["data"]):
                 found = list(sampled_suffixes(data, length))
@@ -111,35 +132,41 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
                 places += found
                 cores += [digest(data[at : at + CORE]) for at, _, _ in found]
                 spans += [digest(data[first : last + length]) for _, first, last in found]
-            out = pd.DataFrame(np.array(places, np.int64).reshape(-1, 3), columns=["at", "first", "last"])
-            yield out.assign(key=np.array(keys, np.int64), core=as_long(cores), span=as_long(spans))
+            yield named(keys, places, cores, spans)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, data, places in zip(batch["key"], batch["data"], batch["places"]):
-                for p in places:
-                    low = p["first"]
-                    while low <= p["last"]:
-                        top = p["at"] - (p["at"] - low) // STEP * STEP
-                        high = min(p["last"], top)
-                        prefixes = as_long([digest(data[i : i + length]) for i in range(low, high + 1)])
-                        rows.append((key, digest(data[top : top - STEP + 1 + length]), digest(data[low : high + length]), p["at"], low, high, prefixes))
+        for batch in slices(batches):
+            keys, places, cores, spans = [], [], [], []
+            for key, data, ranges in zip(batch["key"], batch["data"], batch["ranges"]):
+                for r in ranges:
+                    low = r["first"]
+                    while low <= r["last"]:
+                        top = r["at"] - (r["at"] - low) // STEP * STEP
+                        high = min(r["last"], top)
+                        keys.append(key)
+                        places.append((top, low, high))
+                        cores.append(digest(data[top : top - STEP + 1 + length]))
+                        spans.append(digest(data[low : high + length]))
                         low = high + 1
-            out = pd.DataFrame(rows, columns=["key", "core", "span", "at", "first", "last", "prefixes"])
-            yield out.assign(core=as_long(out["core"].tolist()), span=as_long(out["span"].tolist()))
+            yield named(keys, places, cores, spans)
+
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            keys, places, prefixes = [], [], []
+            for key, data, ranges in zip(batch["key"], batch["data"], batch["ranges"]):
+                starts = [i for r in ranges for i in range(r["first"], r["last"] + 1)]
+                keys += [key] * len(starts)
+                places += [(i, i, i) for i in starts]
+                prefixes += [digest(data[i : i + length]) for i in starts]
+            yield named(keys, places, prefixes, prefixes)
 
     columns = "key long, core long, span long, at long, first long, last long"
     long_enough = texts.filter(F.octet_length("data") >= length)
-    samples = materialize(long_enough.mapInPandas(sample, columns), "samples")
-    wide, open_wide = settle(samples, "wide")
-    places = open_wide.groupBy("key").agg(F.collect_list(F.struct("at", "first", "last")).alias("places"))
-    parts = materialize(long_enough.join(places, "key").mapInPandas(split, columns + ", prefixes array<long>").dropDuplicates(["key", "first"]), "parts")
-    narrow, open_narrow = settle(parts.drop("prefixes"), "narrow")
-    single = parts.join(open_narrow.select("key", "first"), ["key", "first"]).select("key", "first", F.posexplode("prefixes").alias("i", "prefix"))
-    single = materialize(single.select("key", (F.col("first") + F.col("i")).alias("first"), "prefix"), "single-starts")
-    again = materialize(single.groupBy("prefix").agg(F.count("*").alias("n")).filter("n > 1").select("prefix"), "repeated-prefixes")
-    return wide.unionAll(narrow).unionAll(single.join(again, "prefix").select("key", "first", F.col("first").alias("last")))
+    wide, open_wide = settle(materialize(long_enough.mapInPandas(sample, columns), "samples"), "wide")
+    parts = materialize(beside_text(long_enough, open_wide, "open-wide").mapInPandas(split, columns), "parts")
+    narrow, open_narrow = settle(parts, "narrow")
+    starts = materialize(beside_text(long_enough, open_narrow, "open-narrow").mapInPandas(single, columns), "starts")
+    return wide.unionAll(narrow).unionAll(settle(starts, "single")[0])
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -156,19 +183,29 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     data = F.coalesce(F.encode(F.col("text"), "UTF-8"), F.lit(b""))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     starts = repeated_starts(keyed.select(F.col("_key").alias("key"), data.alias("data")), length)
-    marks = starts.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("_marks")).withColumnRenamed("key", "_key")
+    spans_type = "array<struct<first: long, end: long>>"
 
-    @F.pandas_udf("kept binary, removed array<struct<first: long, end: long>>")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(spans_type)
+    def merge(ranges: pd.Series) -> pd.Series:
+        return pd.Series([[{"first": a, "end": b} for a, b in covered([(r["first"], r["last"]) for r in marked], length)] for marked in ranges])
+
+    @F.pandas_udf("binary")
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         rows = []
-        for text, marked in zip(texts, ranges):
-            spans = covered([(r["first"], r["last"]) for r in marked], length) if marked is not None else []
-            edges = [0, *(edge for span in spans for edge in span), len(text)]
-            rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [{"first": a, "end": b} for a, b in spans]))
-        return pd.DataFrame(rows, columns=["kept", "removed"])
-
-    marked = keyed.join(marks, "_key", "left").withColumn("_cut", cut(data, "_marks"))
-    return marked.select(*docs.columns, F.octet_length(data).cast("long").alias("n_bytes"), "_cut.kept", "_cut.removed")
+        for text, spans in zip(texts, removed):
+            edges = [0, *(edge for r in spans for edge in (r["first"], r["end"])), len(text)]
+            rows.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        return pd.Series(rows)
+
+    marks = starts.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    spans = materialize(marks.select(F.col("key").alias("_key"), merge("ranges").alias("removed")), "removed-spans")
+    size = spans.agg(F.sum(F.size("removed") * 16 + 48)).first()[0] or 0
+    marked = keyed.join(F.broadcast(spans) if size <= MAX_BROADCAST_BYTES else spans, "_key", "left")
+    removed = F.coalesce("removed", F.array().cast(spans_type))
+    return marked.select(
+        *(marked[c] for c in docs.columns if c not in ("kept", "n_bytes", "removed")),
+        cut(data, removed).alias("kept"), F.octet_length(data).cast("long").alias("n_bytes"), removed.alias("removed"),
+    )
 
 
 def strip_repeated_strings(spark: SparkSession, base: str) -> DataFrame:

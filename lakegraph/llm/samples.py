@@ -1,7 +1,10 @@
-"""Which rows models learn from: held-out parts and bounded samples of labelled documents."""
+"""Which rows models learn from, and small slices of what tasks read."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +22,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     ids = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
     picked = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
+def slices(batches: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The batches in smaller parts, so that what a task makes of them stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows].reset_index(drop=True)

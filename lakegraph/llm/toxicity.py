@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.llm.license_scan import normal_words
-from lakegraph.llm.samples import in_part, labelled_sample
+from lakegraph.llm.samples import in_part, labelled_sample, slices
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -127,7 +127,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
 
     def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = TermLookup(numbers.value)
-        for batch in batches:
+        for batch in slices(batches):
             found = [Counter(t for w in normal_words(text) for t in known[w]) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
 
@@ -153,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near, names = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, found, counts in zip(batch["doc_id"], batch["terms"], batch["counts"]):
                 if not len(found):
