@@ -12,9 +12,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakegraph.session import materialize
+
 
 def _cp(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Cut the plan after a round; what is read back has its real size, so joins stay well planned."""
+    return materialize(df, "round")
 
 
 # ---------------------------------------------------------------------------------------
@@ -664,7 +667,8 @@ def link_features(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     contain it, so they come from the triangle listing instead of neighbour-set pairs.
     """
     tri, deg = triangles(nodes, edges)
-    inv_log = deg.select(F.col("id").alias("w"), (1.0 / F.log(F.col("degree"))).alias("aa"))
+    # A common neighbour has two links at least, so its logarithm is never zero.
+    inv_log = deg.filter("degree > 1").select(F.col("id").alias("w"), (1.0 / F.log(F.col("degree"))).alias("aa"))
 
     def side(p, q, r):
         return tri.select(

@@ -93,7 +93,10 @@ def global_rank(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("_off_d"),
     )
-    ranked = local.join(offsets, group, "inner")
+    # Null is a group of its own, so the group keys are compared null-safe.
+    offsets = offsets.withColumnsRenamed({c: f"_g_{c}" for c in group})
+    same_group = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group]
+    ranked = local.join(offsets, same_group, "inner").drop(*[f"_g_{c}" for c in group])
     out = {}
     for c, k in rank_cols.items():
         off = F.col("_off_d") if k == "dense_rank" else F.col("_off_n")

@@ -545,8 +545,7 @@ def bank_customer_holdings(spark: SparkSession, base: str, bank_name: str = "Wex
     b = Book(spark, base)
     bank_ids = b.banks.filter(F.col("name") == bank_name).select("bank_id").withColumn("_at", F.lit(1))
     acc = (
-        b.accounts.join(b.banks.select("bank_id"), "bank_id", "left_semi")
-        .join(b.investors.select("customer_id"), "customer_id", "left_semi")
+        b.accounts.join(b.investors.select("customer_id"), "customer_id", "left_semi")
         .select("account_id", "customer_id", "bank_id")
         .join(bank_ids, "bank_id", "left")
         .withColumn("_at", F.coalesce(F.col("_at"), F.lit(0)))

@@ -155,15 +155,15 @@ def interest_similarity(spark: SparkSession, base: str, k: int = 20) -> DataFram
 
     Similarity depends only on the two sets, so investors are grouped by their interest-set
     signature and signatures are paired (those sharing a theme), not investors. Within a
-    signature only its k smallest ids can appear in the top k: any other member is beaten,
+    signature only its k + 1 smallest ids can appear in the top k: any other member is beaten,
     at the same score, by k pairs formed with smaller members. So each signature pair yields
-    at most k x k candidate rows, and a global top-k picks the answer exactly.
+    at most (k + 1) x (k + 1) candidate rows, and a global top-k picks the answer exactly.
     """
     b = Book(spark, base)
     sets = interests(b).groupBy("customer_id").agg(F.sort_array(F.collect_set("theme")).alias("themes"))
     sets = sets.withColumn("sig", F.array_join("themes", "\u0001"))
     wm = Window.partitionBy("sig").orderBy("customer_id")
-    members = sets.withColumn("_r", F.row_number().over(wm)).filter(F.col("_r") <= k).select("sig", "customer_id")
+    members = sets.withColumn("_r", F.row_number().over(wm)).filter(F.col("_r") <= k + 1).select("sig", "customer_id")
     sigs = sets.select("sig", "themes").distinct()
     st = sigs.select("sig", F.explode("themes").alias("theme"))
     pairs = (
@@ -210,7 +210,7 @@ def theme_opportunities(spark: SparkSession, base: str, below: float = 0.10, k:
     x = _interest_money(b)
     allocation = F.when(
         F.col("portfolio").isNull() | (F.col("portfolio") == 0), F.lit(0.0)
-    ).otherwise((F.coalesce("theme_value", F.lit(0)) / F.col("portfolio")).cast("double"))
+    ).otherwise(F.coalesce("theme_value", F.lit(0)).cast("double") / F.col("portfolio").cast("double"))
     x = x.select("theme", "customer_id", money(F.coalesce("total_balance", F.lit(0))).alias("balance"), allocation.alias("allocation"))
     x = x.filter(F.col("allocation") < F.lit(below))
     w = Window.partitionBy("theme").orderBy(F.col("balance").desc(), "customer_id")

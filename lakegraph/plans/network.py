@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from lakegraph.functions.casts import money
 from lakegraph.operators import algorithms as A
 from lakegraph.operators.relational import global_rank
+from lakegraph.session import materialize
 from lakegraph.sources.book import Book
 
 
 def transfer_graph(b: Book) -> tuple[DataFrame, DataFrame]:
     """(nodes (id), directed simple edges (src, dst)) of the money-flow graph."""
-    t = b.transfers.select(F.col("from_account_id").alias("src"), F.col("to_account_id").alias("dst"))
+    # Pairs are made distinct anyway, so replayed transfers need no removal of their own.
+    t = b.raw("transfers").select(F.col("from_account_id").alias("src"), F.col("to_account_id").alias("dst")).dropna()
     nodes = t.select(F.col("src").alias("id")).unionByName(t.select(F.col("dst").alias("id"))).distinct()
-    return nodes.checkpoint(eager=True), A.directed_simple(t).checkpoint(eager=True)
+    return materialize(nodes, "accounts"), materialize(A.directed_simple(t), "payments")
 
 
 def transfer_degree(spark: SparkSession, base: str) -> DataFrame:

@@ -54,7 +54,7 @@ def unique_violations(spark: SparkSession, base: str) -> DataFrame:
             .groupBy(F.col(key).alias("key"))
             .agg(
                 F.count(F.lit(1)).alias("occurrences"),
-                F.count_distinct(F.xxhash64(*cols), F.hash(*cols)).alias("distinct_rows"),
+                F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
             )
             .filter(F.col("occurrences") > 1)
             .select(F.lit(t).alias("table_name"), "key", "occurrences", "distinct_rows")

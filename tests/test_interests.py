@@ -32,5 +32,6 @@ def test_interest_similarity_matches_all_pairs(spark, sf001):
         if shared:
             pairs.append((-(len(shared) / len(sets[a] | sets[b])), -len(shared), a, b, sorted(shared)))
     want = [(a, b, s, -j) for j, _, a, b, s in sorted(pairs)[:20]]
-    got = [(r.customer_1, r.customer_2, list(r.shared_interests), r.jaccard) for r in interest_similarity(spark, sf001).collect()]
-    assert got == want
+    for k in (1, 2, 20):
+        found = interest_similarity(spark, sf001, k).collect()
+        assert [(r.customer_1, r.customer_2, list(r.shared_interests), r.jaccard) for r in found] == want[:k]
