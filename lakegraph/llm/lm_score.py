@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.llm.byte_model import ByteModel, count_codes
-from lakegraph.llm.samples import in_part
+from lakegraph.llm.samples import in_part, slices
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -60,7 +60,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return found.groupBy("kind", "token", "code").agg(F.sum("n").alias("n"))
 
 
-def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 2_000_000, max_words: int = 200_000) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 500_000, max_words: int = 200_000) -> DataFrame:
     """Score each row of `docs` (doc_id, text) by models learned from `training` (text).
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score, both log10
@@ -82,14 +82,14 @@ def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 2_000
     words = counts.filter("kind = 'word'").select("token", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     floor = total + 0.1 * (distinct + 1)
-    common = words.orderBy(F.desc("n"), "token").limit(max_words).toPandas()
-    nodes = counts.filter("kind = 'code'").orderBy(F.desc("n"), "code").limit(max_nodes).select("code", "n").toPandas()
-    logs = {bytes(w): math.log10((c + 0.1) / floor) for w, c in zip(common["token"], common["n"])}
-    shared = spark.sparkContext.broadcast((logs, ByteModel(nodes["code"].to_numpy(np.int64), nodes["n"].to_numpy(np.int64))))
+    common = words.orderBy(F.desc("n"), "token").limit(max_words).toArrow()
+    nodes = counts.filter("kind = 'code'").orderBy(F.desc("n"), "code").limit(max_nodes).select("code", "n").toArrow()
+    logs = {w: math.log10((c + 0.1) / floor) for w, c in zip(common["token"].to_pylist(), common["n"].to_pylist())}
+    shared = spark.sparkContext.broadcast((logs, ByteModel(nodes["code"].to_numpy(), nodes["n"].to_numpy())))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         logs, model = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows, texts = [], []
             for text in batch["text"]:
                 tokens = text_words(text)
