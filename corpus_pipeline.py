@@ -38,7 +38,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def readable(data):
     """UTF-8 text of bytes that may have lost parts of characters."""
-    return F.regexp_replace(F.decode(data, F.lit("UTF-8")), "\\uFFFD", "")
+    return F.replace(F.make_valid_utf8(data.cast("string")), F.lit("\uFFFD"), F.lit(""))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
