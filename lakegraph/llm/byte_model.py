@@ -155,3 +155,17 @@ class ByteModel:
             values = np.append(0.0, np.cumsum(self.log10(context_codes(data[at - self.order : upto], self.order))))
             sums += values[np.clip(ends, at, upto) - at] - values[np.clip(starts, at, upto) - at]
         return sums
+
+
+@dataclass
+class TrieCounts:
+    """Counts of (context, byte) codes that unpickle as their ByteModel.
+
+    Only the counts travel to the tasks, and each Python worker builds the much larger model once.
+    """
+
+    codes: np.ndarray
+    counts: np.ndarray
+
+    def __reduce__(self):
+        return ByteModel, (self.codes, self.counts)

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegraph.llm.byte_model import ByteModel, count_codes
+from lakegraph.llm.byte_model import TrieCounts, count_codes
 from lakegraph.llm.samples import in_part, slices
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
@@ -60,6 +60,21 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return found.groupBy("kind", "token", "code").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
+    """The rows of `counts` with the largest n, at most `max_rows`; rows about equally frequent stay or go together.
+
+    A histogram of n, of a few thousand classes at most, gives the limit, so nothing is sorted.
+    """
+    level = F.round(F.log2("n"), 2)
+    kept, limit = 0, math.inf
+    for value, size in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        kept += size
+        if kept > max_rows:
+            break
+        limit = value
+    return counts.filter(level >= limit)
+
+
 def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 2_000_000, max_words: int = 200_000) -> DataFrame:
     """Score each row of `docs` (doc_id, text) by models learned from `training` (text).
 
@@ -69,7 +84,7 @@ def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 2_000
 
     * base_score adds up log10((c + 0.1) / (N + 0.1 (V + 1))) over words and the end.
     * score is the code length under prediction by partial matching with four bytes of
-      context. Counts cover every training text; the trie sent to the tasks keeps the
+      context. Counts cover every training text; the trie sent to the tasks keeps at most the
       `max_nodes` most frequent entries, and whatever it lacks is coded by escapes.
 
     Word counts grow with the corpus, so only the `max_words` most frequent go to every
@@ -82,10 +97,10 @@ def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 2_000
     words = counts.filter("kind = 'word'").select("token", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     floor = total + 0.1 * (distinct + 1)
-    common = words.orderBy(F.desc("n"), "token").limit(max_words).toArrow()
-    nodes = counts.filter("kind = 'code'").orderBy(F.desc("n"), "code").limit(max_nodes).select("code", "n").toArrow()
+    common = most_frequent(words, max_words).toArrow()
+    nodes = most_frequent(counts.filter("kind = 'code'").select("code", "n"), max_nodes).toArrow()
     logs = {w: math.log10((c + 0.1) / floor) for w, c in zip(common["token"].to_pylist(), common["n"].to_pylist())}
-    shared = spark.sparkContext.broadcast((logs, ByteModel(nodes["code"].to_numpy(), nodes["n"].to_numpy())))
+    shared = spark.sparkContext.broadcast((logs, TrieCounts(nodes["code"].to_numpy(), nodes["n"].to_numpy())))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         logs, model = shared.value
