@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,20 +22,24 @@ STEP = 32  # width of a histogram class, in tokens
 END_ID = 1
 GROUP = 4096  # pieces packed together in one task
 MAX_WORDS = 600_000
-CLOSING_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+MARK = b";"
+TOGETHER = 2000  # new words encoded as one string
 
 
 class Tokens:
     """Token ids of texts by a public tokenizer file, with the ids of words met before kept at hand.
 
-    The tokenizer ignores case and white space and always cuts between a letter and a closing mark, so a
-    text's ids are those of its lower-cased words and marks in a row.
+    The tokenizer ignores case and never joins what white space parts, so a text's ids are those of its words in a
+    row. New words are encoded many at a time, with a mark between them whose id shows where each ends.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = Tokenizer.from_file(path)  # for lower-case ASCII words, which normalising leaves as they are
+        self.plain.normalizer = None
+        self.mark = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids[0]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -44,7 +47,13 @@ class Tokens:
         split = [normal_text(t).split() for t in texts]
         known = self.known
         new = list(set().union(*split).difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        plain, other, alone = [], [], []
+        for word in new:
+            (alone if MARK in word else plain if word.isascii() and word == word.lower() else other).append(word)
+        for tokenizer, words in ((self.plain, plain), (self.tokenizer, other)):
+            for at in range(0, len(words), TOGETHER):
+                alone += self._learn(tokenizer, words[at : at + TOGETHER])
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
         end = np.array([END_ID], "<u4").tobytes()
         ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
@@ -52,11 +61,22 @@ class Tokens:
             del known[word]
         return ids
 
+    def _learn(self, tokenizer, words: list[bytes]) -> list[bytes]:
+        """Keep the ids of `words`; returns them if some character turned into a mark, so that they must be encoded one by one."""
+        text = (b" " + MARK + b" ").join(words).decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) != len(words) - 1:
+            return words
+        data, ends = ids.tobytes(), (4 * marks).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(data)]))))
+        return []
+
 
 def normal_text(text: str | None) -> bytes:
-    """A text with A-Z lower-cased and single closing marks set apart; unchanged if it may hold special tokens."""
+    """A text with A-Z lower-cased; unchanged if it may hold special tokens."""
     data = (text or "").encode("utf-8", "replace")
-    return data if b"<|" in data else CLOSING_MARK.sub(rb" \1", data.lower())
+    return data if b"<|" in data else data.lower()
 
 
 @cache

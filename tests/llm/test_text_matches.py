@@ -74,7 +74,7 @@ def test_benchmark_questions_with_other_values(spark):
 
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(7)
-    texts = [" ".join(rng.choices(["Apple,", "tree", "it's", "3.14", "…so", "End.", "É"], k=rng.randint(1, 900))) for _ in range(80)] + [None, "", "<|endoftext|> a.", "very long " * 3000]
+    texts = [" ".join(rng.choices(["Apple,", "tree", "it's", "3.14", "…so", "End.", "É", "a;b", ";", "x;y"], k=rng.randint(1, 900))) for _ in range(80)] + [None, "", "<|endoftext|> a.", "very long " * 3000]
     packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), word_tokenizer()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     sequences = defaultdict(list)
