@@ -9,21 +9,22 @@ copied passages are compared one by one by their own prefix.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegraph.llm.samples import slices
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
 CORE = 64
 PIECE = 1 << 18
 STEP = 8
+TEXTS = 512  # texts of a task handled at once
 MAX_BROADCAST_BYTES = 64 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,6 +69,37 @@ def sampled_suffixes(data: bytes, length: int) -> Iterator[tuple[int, int, int]]
         yield from zip((chosen[first].astype(np.int64) + begin).tolist(), (first + begin).tolist(), (last + begin).tolist())
 
 
+def by_span(keys: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    """Rows (core, span, places) of the places in `found` (at, first, last, core, span), in the order of their first place.
+
+    Places with the same core and span share a row, so a passage that many texts hold travels once for all of them.
+    """
+    order = np.lexsort((found[:, 4], found[:, 3]))
+    new = np.append(True, (np.diff(found[order, 3:], axis=0) != 0).any(axis=1))
+    leader = np.empty(len(found), np.int64)
+    leader[order] = order[new][np.cumsum(new) - 1]
+    order = np.argsort(leader, kind="stable")
+    heads = np.flatnonzero(np.append(True, np.diff(leader[order]) != 0))
+    columns = [keys, found[:, 0], found[:, 1], found[:, 2]]
+    place = pa.StructArray.from_arrays([pa.array(c[order]) for c in columns], ["key", "at", "first", "last"])
+    places = pa.ListArray.from_arrays(pa.array(np.append(heads, len(found)), pa.int32()), place)
+    return pa.record_batch([pa.array(found[order[heads], 3]), pa.array(found[order[heads], 4]), places], ["core", "span", "places"])
+
+
+def placed(texts: DataFrame, find: Callable[[dict], Iterator[tuple[int, int, int, int, int]]]) -> DataFrame:
+    """(core, span, places) of what `find` yields for each row of `texts`: at, first, last, core and span."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                rows = batch.slice(at, TEXTS).to_pylist()
+                found = [list(find(row)) for row in rows]
+                keys = np.repeat(np.array([row["key"] for row in rows], np.int64), [len(some) for some in found])
+                if len(keys):
+                    yield by_span(keys, np.array([place for some in found for place in some], np.uint64).view(np.int64))
+
+    return texts.mapInArrow(run, "core long, span long, places array<struct<key: long, at: long, first: long, last: long>>")
+
 
 def covered(marks: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
     """Maximal byte ranges covered by strings of `length` bytes whose starts lie in the given ranges."""
@@ -91,23 +123,24 @@ def beside_text(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
 
 
 def settle(samples: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Sort out `samples` (key, core, span, at, first, last): starts that repeat, and places still open.
+    """Sort out `samples` (core, span, places): starts that repeat, and places still open.
 
     `core` names the bytes that all strings of a place share, `span` all bytes they cover. A core that
     occurs once says that nothing repeats there; equal spans repeat all their starts. What is open are
     single spans of a repeated core, with one example of each other span of that core.
     """
+    n = F.sum(F.size("places")).alias("n")
     same = F.min("span") == F.max("span")
-    cores = materialize(samples.groupBy("core").agg(F.count("*").alias("n"), same.alias("same")).filter("n > 1").select("core", "same"), f"{name}-cores")
+    cores = materialize(samples.groupBy("core").agg(n, same.alias("same")).filter("n > 1").select("core", "same"), f"{name}-cores")
     mixed_only = lambda c: F.when(~F.col("same"), F.col(c)).alias(c)
-    found = materialize(samples.join(cores, "core").select("key", "at", "first", "last", "same", mixed_only("core"), mixed_only("span")), f"{name}-found")
+    found = materialize(samples.join(cores, "core").select("places", "same", mixed_only("core"), mixed_only("span")), f"{name}-found")
     mixed = found.filter("not same")
-    place = F.min(F.struct("key", "at", "first", "last")).alias("place")
-    spans = materialize(mixed.groupBy("span").agg(F.count("*").alias("n"), F.min("core").alias("core"), place), f"{name}-spans")
+    place = F.min(F.array_min("places")).alias("place")
+    spans = materialize(mixed.groupBy("span").agg(n, F.min("core").alias("core"), place), f"{name}-spans")
     repeated = materialize(spans.filter("n > 1").select("span"), f"{name}-repeated")
     unlike = materialize(spans.groupBy("core").agg(F.min("n").alias("fewest")).filter("fewest = 1").select("core"), f"{name}-unlike")
-    columns = ["key", "first", "last"]
-    return found.filter("same").select(columns).unionAll(mixed.join(repeated, "span").select(columns)), spans.join(unlike, "core").select("place.*")
+    settled = found.filter("same").select("places").unionAll(mixed.join(repeated, "span").select("places"))
+    return settled.select(F.inline("places")).select("key", "first", "last"), spans.join(unlike, "core").select("place.*")
 
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
@@ -119,53 +152,31 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """
     digest = xxhash.xxh64_intdigest
 
-    def named(keys: list[int], places: list[tuple[int, int, int]], cores: list[int], spans: list[int]) -> pd.DataFrame:
-        out = pd.DataFrame(np.array(places, np.int64).reshape(-1, 3), columns=["at", "first", "last"])
-        return out.assign(key=np.array(keys, np.int64), core=np.array(cores, np.uint64).view(np.int64), span=np.array(spans, np.uint64).view(np.int64))
-
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            keys, places, cores, spans = [], [], [], []
-            for key, data in zip(batch["key"], batch["data"]):
-                found = list(sampled_suffixes(data, length))
-                keys += [key] * len(found)
-                places += found
-                cores += [digest(data[at : at + CORE]) for at, _, _ in found]
-                spans += [digest(data[first : last + length]) for _, first, last in found]
-            yield named(keys, places, cores, spans)
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            keys, places, cores, spans = [], [], [], []
-            for key, data, ranges in zip(batch["key"], batch["data"], batch["ranges"]):
-                for r in ranges:
-                    low = r["first"]
-                    while low <= r["last"]:
-                        top = r["at"] - (r["at"] - low) // STEP * STEP
-                        high = min(r["last"], top)
-                        keys.append(key)
-                        places.append((top, low, high))
-                        cores.append(digest(data[top : top - STEP + 1 + length]))
-                        spans.append(digest(data[low : high + length]))
-                        low = high + 1
-            yield named(keys, places, cores, spans)
-
-    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            keys, places, prefixes = [], [], []
-            for key, data, ranges in zip(batch["key"], batch["data"], batch["ranges"]):
-                starts = [i for r in ranges for i in range(r["first"], r["last"] + 1)]
-                keys += [key] * len(starts)
-                places += [(i, i, i) for i in starts]
-                prefixes += [digest(data[i : i + length]) for i in starts]
-            yield named(keys, places, prefixes, prefixes)
-
-    columns = "key long, core long, span long, at long, first long, last long"
+    def sample(row: dict) -> Iterator[tuple[int, int, int, int, int]]:
+        data = row["data"]
+        for at, first, last in sampled_suffixes(data, length):
+            yield at, first, last, digest(data[at : at + CORE]), digest(data[first : last + length])
+
+    def split(row: dict) -> Iterator[tuple[int, int, int, int, int]]:
+        data = row["data"]
+        for r in row["ranges"]:
+            low = r["first"]
+            while low <= r["last"]:
+                top = r["at"] - (r["at"] - low) // STEP * STEP
+                high = min(r["last"], top)
+                yield top, low, high, digest(data[top : top - STEP + 1 + length]), digest(data[low : high + length])
+                low = high + 1
+
+    def single(row: dict) -> Iterator[tuple[int, int, int, int, int]]:
+        for r in row["ranges"]:
+            for i in range(r["first"], r["last"] + 1):
+                prefix = digest(row["data"][i : i + length])
+                yield i, i, i, prefix, prefix
+
     long_enough = texts.filter(F.octet_length("data") >= length)
-    wide, open_wide = settle(materialize(long_enough.mapInPandas(sample, columns), "samples"), "wide")
-    parts = materialize(beside_text(long_enough, open_wide, "open-wide").mapInPandas(split, columns), "parts")
-    narrow, open_narrow = settle(parts, "narrow")
-    starts = materialize(beside_text(long_enough, open_narrow, "open-narrow").mapInPandas(single, columns), "starts")
+    wide, open_wide = settle(materialize(placed(long_enough, sample), "samples"), "wide")
+    narrow, open_narrow = settle(materialize(placed(beside_text(long_enough, open_wide, "open-wide"), split), "parts"), "narrow")
+    starts = materialize(placed(beside_text(long_enough, open_narrow, "open-narrow"), single), "starts")
     return wide.unionAll(narrow).unionAll(settle(starts, "single")[0])
 
 
