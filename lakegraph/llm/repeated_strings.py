@@ -101,15 +101,19 @@ def placed(texts: DataFrame, find: Callable[[dict], Iterator[tuple[int, int, int
     return texts.mapInArrow(run, "core long, span long, places array<struct<key: long, at: long, first: long, last: long>>")
 
 
-def covered(marks: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
-    """Maximal byte ranges covered by strings of `length` bytes whose starts lie in the given ranges."""
-    spans: list[tuple[int, int]] = []
-    for first, last in sorted(marks):
-        if spans and first <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], last + length))
-        else:
-            spans.append((first, last + length))
-    return spans
+def covered(ranges: pa.ListArray, length: int) -> pa.ListArray:
+    """Maximal byte ranges (first, end) covered by strings of `length` bytes whose starts lie in each text's ranges (first, last)."""
+    flat = ranges.flatten()
+    first, end = flat.field("first").to_numpy(), flat.field("last").to_numpy() + length
+    text = np.repeat(np.arange(len(ranges)), ranges.value_lengths().to_numpy())
+    shift = text * (end.max(initial=0) + 1)  # lays the texts one after the other
+    order = np.argsort(first + shift, kind="stable")
+    first, end, text, shift = first[order], end[order] + shift[order], text[order], shift[order]
+    reach = np.maximum.accumulate(end)
+    apart = (first + shift)[1:] > reach[:-1]
+    head, tail = np.flatnonzero(np.append(True, apart)[: len(first)]), np.flatnonzero(np.append(apart, True)[: len(first)])
+    spans = pa.StructArray.from_arrays([pa.array(first[head]), pa.array((reach - shift)[tail])], ["first", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[head], np.arange(len(ranges) + 1)), pa.int32()), spans)
 
 
 def beside_text(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
@@ -196,9 +200,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     starts = repeated_starts(keyed.select(F.col("_key").alias("key"), data.alias("data")), length)
     spans_type = "array<struct<first: long, end: long>>"
 
-    @F.pandas_udf(spans_type)
-    def merge(ranges: pd.Series) -> pd.Series:
-        return pd.Series([[{"first": a, "end": b} for a, b in covered([(r["first"], r["last"]) for r in marked], length)] for marked in ranges])
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column("key"), covered(batch.column("ranges"), length)], ["_key", "removed"])
 
     @F.pandas_udf("binary")
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -209,7 +213,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.Series(rows)
 
     marks = starts.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    spans = materialize(marks.select(F.col("key").alias("_key"), merge("ranges").alias("removed")), "removed-spans")
+    spans = materialize(marks.mapInArrow(merge, f"_key long, removed {spans_type}"), "removed-spans")
     size = spans.agg(F.sum(F.size("removed") * 16 + 48)).first()[0] or 0
     marked = keyed.join(F.broadcast(spans) if size <= MAX_BROADCAST_BYTES else spans, "_key", "left")
     removed = F.coalesce("removed", F.array().cast(spans_type))
