@@ -107,8 +107,8 @@ class WindowFilter:
 
 
 def consistent(pairs: list[tuple[str, str]]) -> bool:
-    """Whether the values in a question's slots map one to one onto those in a document."""
-    return len({a for a, _ in set(pairs)}) == len(set(pairs)) == len({b for _, b in set(pairs)})
+    """Whether each value in a question's slots stands for one value in a document; two may become equal there."""
+    return len({a for a, _ in pairs}) == len(set(pairs))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every text becomes a template, and its windows of five template words meet those of the benchmark
     (item_id, text) in a hash join. An item is reported at the place where at least 0.8 of its windows line up and where
-    the values in its slots map one to one onto the document's; `changed` says whether any value differs. `start` and
+    each value in its slots has one value in the document; `changed` says whether any value differs. `start` and
     `end` count the document's words.
 
     The benchmark's windows are broadcast up to a million rows, else joined by hash. Null and

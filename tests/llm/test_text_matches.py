@@ -72,6 +72,18 @@ def test_benchmark_questions_with_other_values(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def leaked(spark, question, text):
+    """(share, changed) of each place where `question` is found in `text`."""
+    docs, items = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(1, question)], "item_id long, text string")
+    return [(round(r["share"], 2), r["changed"]) for r in find_benchmark_items(docs, items).collect()]
+
+
+def test_benchmark_question_whose_numbers_become_equal(spark):
+    question = "A shop sells 12 apples for 3 euros and the owner wants to know how much one apple costs"
+    assert leaked(spark, question, question.replace("12", "5").replace("3", "5")) == [(1.0, True)]
+    assert leaked(spark, question.replace("3", "12"), question.replace("12", "5")) == []
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["Apple,", "tree", "it's", "3.14", "…so", "End.", "É", "a;b", ";", "x;y"], k=rng.randint(1, 900))) for _ in range(80)] + [None, "", "<|endoftext|> a.", "very long " * 3000]
