@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,14 +31,20 @@ WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 128 or bytes([b]) in STOPS else
 INSIDE_NUMBER = re.compile(rb"(?<=[0-9])[.,:/](?=[0-9])")
 
 # What a token is, kept in the lowest bits of its code.
-WORD, CAPITAL, NUMBER, UNIT, STOP = range(5)
+WORD, CAPITAL, NAME, NUMBER, UNIT, STOP = range(6)
 KIND = 7
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1 << 3, 2 << 3, 3 << 3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class TokenCodes(dict):
-    """Token -> a hash of its lower-case form with its kind; emptied when it grows large."""
+    """Token -> a hash of its lower-case form with its kind; emptied when it grows large.
+
+    Capitalised words are names, save the `ordinary` ones.
+    """
+
+    def __init__(self, ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
 
     def __missing__(self, token: bytes) -> int:
         if len(self) > 500_000:
@@ -52,7 +58,8 @@ class TokenCodes(dict):
         elif word in UNITS:
             kind = UNIT
         else:
-            kind = CAPITAL if text[0] != word[0] and text[1:] == word[1:] else WORD
+            capital = text[0] != word[0] and text[1:] == word[1:]
+            kind = WORD if not capital else CAPITAL if word in self.ordinary else NAME
         code = self[token] = xxhash.xxh64_intdigest(word) >> 4 << 3 | kind
         return code
 
@@ -65,11 +72,12 @@ def tokens_of(text: str | None) -> list[bytes]:
     return data.split() + [b"."]
 
 
-def template(tokens: list[bytes], codes: TokenCodes) -> tuple[np.ndarray, np.ndarray]:
-    """Slot codes of the words among `tokens`, and their places there.
+def templates(tokens: list[bytes], codes: TokenCodes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Two readings of the words among `tokens`, each as slot codes and their places there.
 
     All numbers share one code, unit words after a number another, and capitalised words that don't open a
-    sentence a third; other words keep their own, whatever their case.
+    sentence a third; other words keep their own, whatever their case. The second reading also takes names
+    that open a sentence for names; the first still meets texts that write such a word in lower case.
     """
     found = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
     kind = found & KIND
@@ -77,15 +85,17 @@ def template(tokens: list[bytes], codes: TokenCodes) -> tuple[np.ndarray, np.nda
     slots = found & ~KIND
     slots[kind == NUMBER] = NUMBER_SLOT
     slots[(kind == UNIT) & (before == NUMBER)] = UNIT_SLOT
-    slots[(kind == CAPITAL) & (before != STOP)] = NAME_SLOT
+    slots[((kind == CAPITAL) | (kind == NAME)) & (before != STOP)] = NAME_SLOT
     places = np.flatnonzero(kind != STOP)
-    return slots[places], places
+    yield slots[places], places
+    slots[kind == NAME] = NAME_SLOT
+    yield slots[places], places
 
 
-def window_hashes(slots: np.ndarray) -> np.ndarray:
+def window_hashes(slots: np.ndarray, reading: int) -> np.ndarray:
     """A signed hash of every window of five template words; a shorter text is one window, an empty one none."""
     n = max(1, len(slots) - WINDOW + 1) if len(slots) else 0
-    out = np.zeros(n, np.uint64)
+    out = np.full(n, reading, np.uint64)
     for k in range(min(WINDOW, len(slots))):
         out = (out ^ (out >> np.uint64(31))) * MIX + slots[k : k + n].view(np.uint64)
     return ((out ^ (out >> np.uint64(29))) * MIX).view(np.int64)
@@ -111,6 +121,25 @@ def consistent(pairs: list[tuple[str, str]]) -> bool:
     return len({a for a, _ in pairs}) == len(set(pairs))
 
 
+def ordinary_words(texts: DataFrame) -> frozenset[str]:
+    """Words that `texts` (text) write in lower case at least as often as with a capital inside a sentence."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = TokenCodes()
+        for batch in batches:
+            uses: Counter[str] = Counter()
+            for text in batch["text"]:
+                tokens = tokens_of(text)
+                for before, token in zip([b"."] + tokens, tokens):
+                    kind = codes[token] & KIND
+                    if kind == WORD or (kind == NAME and before not in STOPS):
+                        uses[token.decode("utf-8", "replace").lower()] += 1 if kind == WORD else -1
+            yield pd.DataFrame({"word": list(uses), "n": list(uses.values())})
+
+    counts = texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return frozenset(r["word"] for r in counts.filter("n >= 0").collect())
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, share, changed) for each benchmark item that stands in a document.
 
@@ -119,65 +148,75 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     each value in its slots has one value in the document; `changed` says whether any value differs. `start` and
     `end` count the document's words.
 
+    A word that opens a sentence is a name unless the benchmark mostly writes it in lower case elsewhere. Texts are
+    compared with such names as values and, apart from that, as words.
+
     The benchmark's windows are broadcast up to a million rows, else joined by hash. Null and
     empty texts match nothing; so do items of fewer than five words
     and rows without an id. Repeated items count once; repeated documents are reported once.
     """
+    items = benchmark.select("item_id", "text").filter("item_id is not null").dropDuplicates(["item_id"])
+    ordinary = docs.sparkSession.sparkContext.broadcast(ordinary_words(items))
 
-    def words_at(tokens: list[bytes], places: np.ndarray, i: int) -> list[str]:
-        return [tokens[p].decode("utf-8", "replace").lower() for p in places[i : i + WINDOW]]
+    def values_at(tokens: list[bytes], slots: np.ndarray, places: np.ndarray, i: int) -> list[str]:
+        """What stands in the slots of a window; nothing for its other words."""
+        return [tokens[p].decode("utf-8", "replace").lower() if s <= NAME_SLOT and s > 0 else "" for s, p in zip(slots[i : i + WINDOW].tolist(), places[i : i + WINDOW].tolist())]
 
     def item_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = TokenCodes()
+        codes = TokenCodes(ordinary.value)
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
                 tokens = tokens_of(text)
-                slots, places = template(tokens, codes)
-                hashes = window_hashes(slots).tolist()
-                rows += [(h, item, i, len(hashes), words_at(tokens, places, i)) for i, h in enumerate(hashes)]
-            yield pd.DataFrame(rows, columns=["window", "item_id", "item_at", "windows", "item_words"])
+                for reading, (slots, places) in enumerate(templates(tokens, codes)):
+                    hashes = window_hashes(slots, reading).tolist()
+                    rows += [(h, item, reading, i, len(hashes), values_at(tokens, slots, places, i)) for i, h in enumerate(hashes)]
+            yield pd.DataFrame(rows, columns=["window", "item_id", "reading", "item_at", "windows", "item_values"])
 
-    items = benchmark.select("item_id", "text").filter("item_id is not null").dropDuplicates(["item_id"])
-    listed = materialize(items.mapInPandas(item_windows, "window long, item_id long, item_at int, windows int, item_words array<string>"), "benchmark-windows")
+    listed = materialize(items.mapInPandas(item_windows, "window long, item_id long, reading int, item_at int, windows int, item_values array<string>"), "benchmark-windows")
     few = listed.count() <= MAX_BROADCAST_ROWS
     known = docs.sparkSession.sparkContext.broadcast(WindowFilter([r["window"] for r in listed.select("window").distinct().collect()])) if few else None
 
     def document_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = TokenCodes()
+        codes = TokenCodes(ordinary.value)
         for batch in batches:
             rows = []
             for part in (batch.iloc[i : i + 256] for i in range(0, len(batch), 256)):
                 split = [tokens_of(text) for text in part["text"]]
                 tokens = [t for tokens in split for t in tokens]
-                slots, places = template(tokens, codes)
-                hashes = window_hashes(slots)
-                hits = np.arange(len(hashes)) if known is None else known.value.places(hashes)
                 ends = np.cumsum([len(t) for t in split])
-                owner = np.searchsorted(ends, places, "right")
-                first = np.searchsorted(owner, np.arange(len(split)))
-                whole = (owner[np.minimum(hits + WINDOW, len(owner)) - 1] == owner[hits])
                 keys, ids = part["row"].to_numpy(), part["doc_id"].to_numpy()
-                rows += [(h, keys[o], ids[o], i - first[o], words_at(tokens, places, i)) for i, h, o in zip(hits[whole].tolist(), hashes[hits[whole]].tolist(), owner[hits[whole]].tolist())]
-            yield pd.DataFrame(rows, columns=["window", "row", "doc_id", "doc_at", "doc_words"])
+                for reading, (slots, places) in enumerate(templates(tokens, codes)):
+                    hashes = window_hashes(slots, reading)
+                    hits = np.arange(len(hashes)) if known is None else known.value.places(hashes)
+                    owner = np.searchsorted(ends, places, "right")
+                    first = np.searchsorted(owner, np.arange(len(split)))
+                    hits = hits[owner[np.minimum(hits + WINDOW, len(owner)) - 1] == owner[hits]]
+                    rows += [(h, keys[o], ids[o], i - first[o], min(WINDOW, len(slots) - i), values_at(tokens, slots, places, i)) for i, h, o in zip(hits.tolist(), hashes[hits].tolist(), owner[hits].tolist())]
+            yield pd.DataFrame(rows, columns=["window", "row", "doc_id", "doc_at", "words", "doc_values"])
 
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").filter("doc_id is not null")
-    found = keyed.mapInPandas(document_windows, "window long, row long, doc_id long, doc_at int, doc_words array<string>")
+    found = keyed.mapInPandas(document_windows, "window long, row long, doc_id long, doc_at int, words int, doc_values array<string>")
     joined = found.join(F.broadcast(listed) if few else listed, "window")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for item, hits in group.groupby("item_id"):
-            by_place = defaultdict(dict)
-            for hit in hits.itertuples(index=False):
-                by_place[hit.doc_at - hit.item_at][hit.item_at] = hit
-            windows = int(hits["windows"].iloc[0])
-            for begin, lined in sorted(by_place.items()):
-                share = len(lined) / windows
-                pairs = [p for hit in lined.values() for p in zip(hit.item_words, hit.doc_words)]
-                if share >= MIN_SHARE and consistent(pairs):
-                    last = max(lined.values(), key=lambda h: h.doc_at)
-                    rows.append((hits["doc_id"].iloc[0], item, max(0, begin), last.doc_at + len(last.doc_words), share, any(a != b for a, b in pairs)))
+        for item, readings in group.groupby("item_id"):
+            seen = []
+            for _, hits in readings.groupby("reading"):
+                by_place = defaultdict(dict)
+                for hit in hits.itertuples(index=False):
+                    by_place[hit.doc_at - hit.item_at][hit.item_at] = hit
+                windows = int(hits["windows"].iloc[0])
+                places = []
+                for begin, lined in sorted(by_place.items()):
+                    share = len(lined) / windows
+                    pairs = [p for hit in lined.values() for p in zip(hit.item_values, hit.doc_values)]
+                    if share >= MIN_SHARE and consistent(pairs):
+                        last = max(lined.values(), key=lambda h: h.doc_at)
+                        places.append((max(0, begin), last.doc_at + last.words, share, any(a != b for a, b in pairs)))
+                seen += [p for p in places if not any(p[0] < q[1] and q[0] < p[1] for q in seen)]
+            rows += [(group["doc_id"].iloc[0], item, *p) for p in seen]
         return pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "share", "changed"])
 
     return joined.groupBy("row").applyInPandas(verify, "doc_id long, item_id long, start long, end long, share double, changed boolean")

@@ -84,6 +84,12 @@ def test_benchmark_question_whose_numbers_become_equal(spark):
     assert leaked(spark, question.replace("3", "12"), question.replace("12", "5")) == []
 
 
+def test_benchmark_question_with_a_renamed_person_who_opens_sentences(spark):
+    question = "John has 5 apples. John gives 2 apples to Mary. How many apples does John have?"
+    assert leaked(spark, question, "Before it. " + question.replace("John", "Tom")) == [(1.0, True)]
+    assert leaked(spark, question, question.lower().replace("john", "John").replace("mary", "Mary")) == [(1.0, False)]
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["Apple,", "tree", "it's", "3.14", "…so", "End.", "É", "a;b", ";", "x;y"], k=rng.randint(1, 900))) for _ in range(80)] + [None, "", "<|endoftext|> a.", "very long " * 3000]
