@@ -72,12 +72,15 @@ def tokens_of(text: str | None) -> list[bytes]:
     return data.split() + [b"."]
 
 
-def templates(tokens: list[bytes], codes: TokenCodes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Two readings of the words among `tokens`, each as slot codes and their places there.
+def templates(tokens: list[bytes], codes: TokenCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two readings of the words among `tokens`, each as slot codes, their places there and the words before each.
+
+    Places and words before have one entry more, for the end.
 
     All numbers share one code, unit words after a number another, and capitalised words that don't open a
     sentence a third; other words keep their own, whatever their case. The second reading also takes names
-    that open a sentence for names; the first still meets texts that write such a word in lower case.
+    that open a sentence for names, and neighbouring names for one, so that names of any length line up; the
+    first still meets texts that write such a word in lower case.
     """
     found = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
     kind = found & KIND
@@ -86,10 +89,13 @@ def templates(tokens: list[bytes], codes: TokenCodes) -> Iterator[tuple[np.ndarr
     slots[kind == NUMBER] = NUMBER_SLOT
     slots[(kind == UNIT) & (before == NUMBER)] = UNIT_SLOT
     slots[((kind == CAPITAL) | (kind == NAME)) & (before != STOP)] = NAME_SLOT
-    places = np.flatnonzero(kind != STOP)
-    yield slots[places], places
+    words = np.append(0, np.cumsum(kind != STOP))
+    places = np.append(np.flatnonzero(kind != STOP), len(tokens))
+    yield slots[places[:-1]], places, words[places]
     slots[kind == NAME] = NAME_SLOT
-    yield slots[places], places
+    name = slots == NAME_SLOT
+    places = np.append(np.flatnonzero((kind != STOP) & ~(name & np.append(False, name[:-1]))), len(tokens))
+    yield slots[places[:-1]], places, words[places]
 
 
 def window_hashes(slots: np.ndarray, reading: int) -> np.ndarray:
@@ -149,7 +155,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `end` count the document's words.
 
     A word that opens a sentence is a name unless the benchmark mostly writes it in lower case elsewhere. Texts are
-    compared with such names as values and, apart from that, as words.
+    compared with such names, and names of several words, as one value and, apart from that, word by word.
 
     The benchmark's windows are broadcast up to a million rows, else joined by hash. Null and
     empty texts match nothing; so do items of fewer than five words
@@ -160,7 +166,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def values_at(tokens: list[bytes], slots: np.ndarray, places: np.ndarray, i: int) -> list[str]:
         """What stands in the slots of a window; nothing for its other words."""
-        return [tokens[p].decode("utf-8", "replace").lower() if s <= NAME_SLOT and s > 0 else "" for s, p in zip(slots[i : i + WINDOW].tolist(), places[i : i + WINDOW].tolist())]
+        ends = places[i : i + WINDOW + 1].tolist()
+        return [b" ".join(t for t in tokens[p:q] if t not in STOPS).decode("utf-8", "replace").lower() if 0 < s <= NAME_SLOT else "" for s, p, q in zip(slots[i : i + WINDOW].tolist(), ends, ends[1:])]
 
     def item_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = TokenCodes(ordinary.value)
@@ -168,12 +175,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
                 tokens = tokens_of(text)
-                for reading, (slots, places) in enumerate(templates(tokens, codes)):
+                for reading, (slots, places, words) in enumerate(templates(tokens, codes)):
                     hashes = window_hashes(slots, reading).tolist()
-                    rows += [(h, item, reading, i, len(hashes), values_at(tokens, slots, places, i)) for i, h in enumerate(hashes)]
-            yield pd.DataFrame(rows, columns=["window", "item_id", "reading", "item_at", "windows", "item_values"])
+                    rows += [(h, item, reading, i, words[i], len(hashes), values_at(tokens, slots, places, i)) for i, h in enumerate(hashes)]
+            yield pd.DataFrame(rows, columns=["window", "item_id", "reading", "item_at", "item_word", "windows", "item_values"])
 
-    listed = materialize(items.mapInPandas(item_windows, "window long, item_id long, reading int, item_at int, windows int, item_values array<string>"), "benchmark-windows")
+    listed = materialize(items.mapInPandas(item_windows, "window long, item_id long, reading int, item_at int, item_word int, windows int, item_values array<string>"), "benchmark-windows")
     few = listed.count() <= MAX_BROADCAST_ROWS
     known = docs.sparkSession.sparkContext.broadcast(WindowFilter([r["window"] for r in listed.select("window").distinct().collect()])) if few else None
 
@@ -186,17 +193,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 tokens = [t for tokens in split for t in tokens]
                 ends = np.cumsum([len(t) for t in split])
                 keys, ids = part["row"].to_numpy(), part["doc_id"].to_numpy()
-                for reading, (slots, places) in enumerate(templates(tokens, codes)):
+                for reading, (slots, places, words) in enumerate(templates(tokens, codes)):
                     hashes = window_hashes(slots, reading)
                     hits = np.arange(len(hashes)) if known is None else known.value.places(hashes)
-                    owner = np.searchsorted(ends, places, "right")
+                    owner = np.searchsorted(ends, places[:-1], "right")
                     first = np.searchsorted(owner, np.arange(len(split)))
                     hits = hits[owner[np.minimum(hits + WINDOW, len(owner)) - 1] == owner[hits]]
-                    rows += [(h, keys[o], ids[o], i - first[o], min(WINDOW, len(slots) - i), values_at(tokens, slots, places, i)) for i, h, o in zip(hits.tolist(), hashes[hits].tolist(), owner[hits].tolist())]
-            yield pd.DataFrame(rows, columns=["window", "row", "doc_id", "doc_at", "words", "doc_values"])
+                    until = words[np.minimum(np.arange(len(words)) + WINDOW, len(slots))]
+                    rows += [(h, keys[o], ids[o], i - first[o], words[i] - words[first[o]], until[i] - words[first[o]], values_at(tokens, slots, places, i)) for i, h, o in zip(hits.tolist(), hashes[hits].tolist(), owner[hits].tolist())]
+            yield pd.DataFrame(rows, columns=["window", "row", "doc_id", "doc_at", "doc_word", "doc_end", "doc_values"])
 
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").filter("doc_id is not null")
-    found = keyed.mapInPandas(document_windows, "window long, row long, doc_id long, doc_at int, words int, doc_values array<string>")
+    found = keyed.mapInPandas(document_windows, "window long, row long, doc_id long, doc_at int, doc_word int, doc_end int, doc_values array<string>")
     joined = found.join(F.broadcast(listed) if few else listed, "window")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
@@ -209,12 +217,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     by_place[hit.doc_at - hit.item_at][hit.item_at] = hit
                 windows = int(hits["windows"].iloc[0])
                 places = []
-                for begin, lined in sorted(by_place.items()):
+                for _, lined in sorted(by_place.items()):
                     share = len(lined) / windows
                     pairs = [p for hit in lined.values() for p in zip(hit.item_values, hit.doc_values)]
                     if share >= MIN_SHARE and consistent(pairs):
-                        last = max(lined.values(), key=lambda h: h.doc_at)
-                        places.append((max(0, begin), last.doc_at + last.words, share, any(a != b for a, b in pairs)))
+                        first, last = lined[min(lined)], lined[max(lined)]
+                        places.append((max(0, first.doc_word - first.item_word), last.doc_end, share, any(a != b for a, b in pairs)))
                 seen += [p for p in places if not any(p[0] < q[1] and q[0] < p[1] for q in seen)]
             rows += [(group["doc_id"].iloc[0], item, *p) for p in seen]
         return pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "share", "changed"])

@@ -90,6 +90,14 @@ def test_benchmark_question_with_a_renamed_person_who_opens_sentences(spark):
     assert leaked(spark, question, question.lower().replace("john", "John").replace("mary", "Mary")) == [(1.0, False)]
 
 
+def test_benchmark_question_with_a_longer_name(spark):
+    question = "How much does Anna pay for 3 pens and 4 books at the shop today"
+    assert leaked(spark, question, question.replace("Anna", "Anna Maria")) == [(1.0, True)]
+    docs = spark.createDataFrame([(1, "First words here. " + question.replace("Anna", "Anna Maria") + ". Then more.")], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).first()
+    assert (found["start"], found["end"]) == (3, 19)
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["Apple,", "tree", "it's", "3.14", "…so", "End.", "É", "a;b", ";", "x;y"], k=rng.randint(1, 900))) for _ in range(80)] + [None, "", "<|endoftext|> a.", "very long " * 3000]
