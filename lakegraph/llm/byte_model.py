@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 ORDER = 4  # bytes of context
 END = b"\n"
 BLOCK = 1 << 20
+CODE_BITS = 8 * (ORDER + 1)
 
 
 def context_codes(data: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -39,6 +41,11 @@ def count_codes(texts: Sequence[bytes], order: int = ORDER) -> tuple[np.ndarray,
     return codes, np.bincount(where, np.concatenate([n for _, n in found])).astype(np.int64)
 
 
+def slot_of(codes: np.ndarray, shift: np.uint64) -> np.ndarray:
+    """The leading bits of a hash of each code."""
+    return ((codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> shift).view(np.int64)
+
+
 @dataclass
 class Level:
     """Trie nodes of one context length, sorted by code (context, then byte)."""
@@ -59,15 +66,20 @@ class ByteModel:
     next shorter context with probability distinct / (total + distinct), and bytes seen in
     the longer context are excluded from the counts below. After the empty context all
     bytes not yet excluded are equally likely. Probabilities of all 256 bytes sum to one.
+
+    A part of the counts that holds every context with the same last two bytes gives the same code lengths after
+    those bytes as all counts do, once `pairs` brings the sorted two-byte codes of the whole and their counts.
     """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER, pairs: tuple[np.ndarray, np.ndarray] | None = None):
         self.order = order
         by_order = []
         for k in range(order, -1, -1):
             if k < order:
                 codes, where = np.unique(codes & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
                 counts = np.bincount(where, counts, minlength=len(codes))
+                if k == 1 and pairs is not None:
+                    codes, counts = pairs[0], pairs[1].astype(np.float64)
             else:
                 by = np.argsort(codes)
                 codes, counts = codes[by], counts[by].astype(np.float64)
@@ -100,13 +112,10 @@ class ByteModel:
         self.slot_codes = np.full(1 << (64 - int(self.shift)), -1, np.int64)
         self.slot_scores = np.zeros(len(self.slot_codes))
         by_count = np.argsort(top.log_count, kind="stable")
-        slots = self._slot(top.codes[by_count])
+        slots = slot_of(top.codes[by_count], self.shift)
         self.slot_codes[slots] = top.codes[by_count]
         self.slot_scores[slots] = direct[np.searchsorted(top.codes, self.slot_codes[slots])]
 
-    def _slot(self, codes: np.ndarray) -> np.ndarray:
-        return ((codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
-
     @staticmethod
     def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(table):
@@ -116,7 +125,7 @@ class ByteModel:
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each code after the bytes before it."""
-        slots = self._slot(codes)
+        slots = slot_of(codes, self.shift)
         known = self.slot_codes[slots] == codes
         out = np.where(known, self.slot_scores[slots], 0.0)
         rest = np.flatnonzero(~known)
@@ -158,14 +167,57 @@ class ByteModel:
 
 
 @dataclass
-class TrieCounts:
-    """Counts of (context, byte) codes that unpickle as their ByteModel.
+class CodeScores:
+    """log10 probabilities of some (context, byte) codes, sorted by code.
 
-    Only the counts travel to the tasks, and each Python worker builds the much larger model once.
+    Only these arrays travel to the tasks; each Python worker builds the larger hash table once.
     """
 
     codes: np.ndarray
-    counts: np.ndarray
+    scores: np.ndarray
 
     def __reduce__(self):
-        return ByteModel, (self.codes, self.counts)
+        return CodeScores, (self.codes, self.scores)
+
+    @cached_property
+    def slots(self) -> tuple[np.uint64, np.ndarray, np.ndarray]:
+        """Hash shift, and one code with its score for each hash; the last of several codes holds the slot."""
+        shift = np.uint64(64 - max(10, (4 * len(self.codes)).bit_length()))
+        held = np.full(1 << (64 - int(shift)), -1, np.int64)
+        at = slot_of(self.codes, shift)
+        held[at] = self.codes
+        scores = np.zeros(len(held))
+        own = held[at] == self.codes
+        scores[at[own]] = self.scores[own]
+        return shift, held, scores
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each code, 0 where it is not held, and the places of those."""
+        shift, held, scores = self.slots
+        at = slot_of(codes, shift)
+        known = held[at] == codes
+        out = np.where(known, scores[at], 0.0)
+        rest = np.flatnonzero(~known)
+        if not len(self.codes):
+            return out, rest
+        at = np.minimum(np.searchsorted(self.codes, codes[rest]), len(self.codes) - 1)
+        known = self.codes[at] == codes[rest]
+        out[rest[known]] = self.scores[at[known]]
+        return out, rest[~known]
+
+    def score(self, texts: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """For each text the sum over its held codes, and its other codes with how often each occurs."""
+        data, starts, ends = joined(texts)
+        sums, others = np.zeros(len(texts)), []
+        for at in range(ORDER, len(data), BLOCK):
+            upto = min(at + BLOCK, len(data))
+            codes = context_codes(data[at - ORDER : upto])
+            scores, rest = self.find(codes)
+            values = np.append(0.0, np.cumsum(scores))
+            sums += values[np.clip(ends, at, upto) - at] - values[np.clip(starts, at, upto) - at]
+            owner = np.searchsorted(ends, rest + at, "right")
+            coded = rest + at >= starts[owner]
+            others.append(owner[coded] << CODE_BITS | codes[rest[coded]])
+        keys, n = np.unique(np.concatenate(others), return_counts=True)
+        cuts = np.searchsorted(keys >> CODE_BITS, np.arange(1, len(texts)))
+        return sums, np.split(keys & ((1 << CODE_BITS) - 1), cuts), np.split(n, cuts)

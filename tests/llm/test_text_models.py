@@ -46,6 +46,18 @@ def test_document_scores_with_few_common_words(spark):
     assert score_documents(docs.limit(0), training.limit(0)).count() == 0
 
 
+def test_document_scores_do_not_depend_on_how_many_contexts_are_sent(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 30) + f" {rng.random()}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + ["", None, "Unseen: žluťoučký kůň"])), "doc_id long, text string")
+    training = docs.filter("doc_id < 40")
+    model = ByteModel(*count_codes([t.lower().encode() for t in texts[:40]]))
+    want = model.score([(t or "").encode().lower() for t in texts + ["", None, "Unseen: žluťoučký kůň"]])
+    for bound in (50, 2_000_000):
+        found = {r["doc_id"]: r["score"] for r in score_documents(docs, training, max_nodes=bound).collect()}
+        assert np.allclose([found[i] for i in range(len(want))], want)
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(2)
     # Good prose against made-up junk: shouting, symbols and one word over and over.
