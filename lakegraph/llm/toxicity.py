@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,8 @@ from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
 THRESHOLD = 0.3
-BLOCK = 64
-MIN_EVIDENCE = 24.0  # likelihood ratio (G-test) that a term must reach, about one in a million by chance
+COMMON = 8  # terms of at least one in eight examples are kept as dense rows
+MIN_EVIDENCE = 24.0  # likelihood ratio (G-test) of terms named as telling, about one in a million by chance
 
 
 def word_terms(word: bytes) -> list[bytes]:
@@ -40,8 +41,8 @@ class TermLookup(dict):
         return found
 
 
-def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
-    """Terms of `sample` (text, label 0 or 1) that mostly label 1 uses, more than chance allows, best first.
+def term_evidence(sample: DataFrame) -> DataFrame:
+    """(term, evidence) for all terms of `sample` (text, label 0 or 1): how far beyond chance label 1 uses it, else 0.
 
     Equal texts count once, else every word of a much copied document would look telling.
     """
@@ -56,116 +57,127 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
                 yield pd.DataFrame({"term": list(found), "label": label, "n": list(found.values())})
 
     sizes = {label: n for label, n in sample.groupBy("label").count().collect()}
-    if not sizes.get(0) or not sizes.get(1):
-        return []
-    share = sizes[1] / (sizes[0] + sizes[1])
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     counts = sample.mapInPandas(count, "term binary, label int, n long").groupBy("term").agg(F.sum(F.col("n") * F.col("label")).alias("hits"), F.sum("n").alias("n"))
     part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
     hits, n = F.col("hits"), F.col("n")
     evidence = 2 * (part(hits, n * share) + part(n - hits, n * (1 - share)))
-    kept = counts.withColumn("evidence", evidence).filter((hits > n * max(0.5, share)) & (F.col("evidence") >= MIN_EVIDENCE))
-    return [bytes(r["term"]) for r in kept.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+    return counts.select("term", F.when(hits > n * max(0.5, share), evidence).otherwise(0.0).alias("evidence"))
 
 
 class NearestExamples:
-    """Exact top-k cosine search over labelled sparse vectors by a block-max inverted index.
+    """Exact top-k cosine search over labelled sparse vectors.
 
-    Each term's postings are cut into blocks of 64 examples with their largest weight. A
-    query visits blocks by falling upper bound and stops once no block can beat the k-th hit.
+    Terms that many examples share are multiplied as a dense matrix, the others add up along their postings.
     """
 
     def __init__(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        order = sorted(range(len(ids)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), ids[i]))
-        self.ids = np.array([ids[i] for i in order], np.int64)
-        self.labels = np.array([labels[i] for i in order], np.float64)
-        self.n_blocks = -(-len(ids) // BLOCK)
-        example = np.repeat(np.arange(len(ids)), [len(vectors[i][0]) for i in order])
-        term = np.concatenate([vectors[i][0] for i in order] or [np.zeros(0, int)])
-        weight = np.concatenate([vectors[i][1] for i in order] or [np.zeros(0)])
-        by = np.lexsort((example, term))
-        self.example, self.weight = example[by], weight[by]
-        self.start = np.searchsorted(term[by] * self.n_blocks + self.example // BLOCK, np.arange(n_terms * self.n_blocks + 1))
-        self.largest = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.largest, (term, example // BLOCK), weight)
+        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, np.float64)
+        term = np.concatenate([t for t, _ in vectors] or [np.zeros(0)]).astype(np.int32)
+        by = np.argsort(term, kind="stable")
+        self.example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t, _ in vectors])[by]
+        self.weight = np.concatenate([w for _, w in vectors] or [np.zeros(0)]).astype(np.float32)[by]
+        self.start = np.append(0, np.cumsum(np.bincount(term, minlength=n_terms)))
+
+    @cached_property
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each common term, -1 for others, and the rows."""
+        common = np.flatnonzero(np.diff(self.start) * COMMON >= max(1, len(self.ids)))
+        row = np.full(len(self.start) - 1, -1)
+        row[common] = np.arange(len(common))
+        rows = np.zeros((len(common), len(self.ids)), np.float32)
+        for r, t in zip(rows, common):
+            span = slice(self.start[t], self.start[t + 1])
+            r[self.example[span]] = self.weight[span]
+        return row, rows
+
+    def search_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the positions and cosines of the k nearest examples with a positive cosine, nearest first."""
+        row, rows = self.dense
+        left = np.zeros((len(vectors), len(rows)), np.float32)
+        for line, (terms, weights) in zip(left, vectors):
+            common = row[terms] >= 0
+            line[row[terms[common]]] = weights[common]
+        out = []
+        for scores, (terms, weights) in zip(left @ rows, vectors):
+            rare = row[terms] < 0
+            first, sizes = self.start[terms[rare]], self.start[terms[rare] + 1] - self.start[terms[rare]]
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = scores + np.bincount(self.example[at], self.weight[at] * np.repeat(weights[rare], sizes), minlength=len(scores))
+            least = np.partition(scores, -k)[-k] - 1e-6 if len(scores) > k else 0.0
+            near = np.flatnonzero((scores >= least) & (scores > 0))
+            near = near[np.lexsort((self.ids[near], -np.round(scores[near], 6)))][:k]
+            out.append((near, scores[near]))
+        return out
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the k nearest examples with a positive cosine, nearest first."""
-        bounds = weights @ self.largest[terms]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == k and bounds[block] < cosines[-1] - 1e-12):
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms * self.n_blocks + block, weights):
-                span = slice(self.start[t], self.start[t + 1])
-                scores[self.example[span] % BLOCK] += w * self.weight[span]
-            hit = np.flatnonzero(scores)
-            places, cosines = np.append(places, hit + block * BLOCK), np.append(cosines, scores[hit])
-            best = np.lexsort((self.ids[places], -np.round(cosines, 12)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 5_000, neighbours: int = 15) -> DataFrame:
+        """The same for one vector."""
+        return self.search_all([(terms, weights)], k)[0]
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
     """(doc_id, score, evidence, cosines, terms) for every row of `docs` (doc_id, text).
 
-    The vector space holds the words, word beginnings and word endings found mostly and
-    significantly in labelled toxic documents; document frequencies are counted over all texts. The
-    score is the toxic share among the nearest examples, each weighted by its squared
-    cosine, with the overall toxic share counting as one more vote. `evidence` lists those
-    examples' ids.
+    The vectors hold all words, word beginnings and word endings of a text, weighted by TF-IDF with document
+    frequencies over all texts, and more the more they speak for toxicity among the labelled documents. The
+    score is the toxic share among the nearest examples, each weighted by its squared cosine.
+    `evidence` lists those examples' ids, `terms` the document's telling terms.
 
     `labels` has doc_id and toxic (0 or 1); at most `max_examples` labelled documents, picked by
-    a hash of their id, serve as examples. Texts without any such term, null and empty ones
-    included, take the toxic share among examples that have none either. Without labels of
-    both kinds every score is 0. Repeated rows score alike.
+    a hash of their id, serve as examples. Terms that no example has would scale all cosines of a document
+    alike, which changes neither order nor score, so they are left out. Texts without words, null and empty ones
+    included, take the overall toxic share. Without labels every score is 0. Repeated rows score alike.
     """
     spark = docs.sparkSession
-    sample = labelled_sample(docs, labels, "toxic", max_examples)
-    terms = telling_terms(sample, max_terms)
+    sample = materialize(labelled_sample(docs, labels, "toxic", max_examples).dropDuplicates(["doc_id"]), "toxicity-examples")
+    known = term_evidence(sample).orderBy("term").toArrow()
+    terms, evidence = known["term"].to_pylist(), known["evidence"].to_numpy()
     numbers = spark.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
 
-    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = TermLookup(numbers.value)
+    def count_terms(texts: pd.Series, known: TermLookup) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [np.unique(np.array([t for w in normal_words(text) for t in known[w]], np.int64), return_counts=True) for text in texts]
+
+    def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lookup, found = TermLookup(numbers.value), np.zeros(len(numbers.value), np.int64)
+        for batch in slices(batches):
+            for used, _ in count_terms(batch["text"], lookup):
+                found[used] += 1
+        yield pd.DataFrame({"term": np.flatnonzero(found), "n": found[found > 0]})
+
+    def count_examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lookup = TermLookup(numbers.value)
         for batch in slices(batches):
-            found = [Counter(t for w in normal_words(text) for t in known[w]) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
+            found = count_terms(batch["text"], lookup)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "terms": [t for t, _ in found], "counts": [n for _, n in found]})
 
-    counted = materialize(docs.select("doc_id", "text").mapInPandas(count_terms, "doc_id long, terms array<int>, counts array<int>"), "term-counts")
     frequency = np.ones(len(terms))
-    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[term] = n
-    rarity = np.log(1 + counted.count() / frequency)
-
-    def vector(found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = np.asarray(found, np.int64)
-        weights = (1 + np.log(np.asarray(counts, np.float64))) * rarity[found]
-        return found, weights / np.linalg.norm(weights)
-
-    picked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = counted.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
-    some = examples[examples["terms"].map(len) > 0]
-    none = examples[examples["terms"].map(len) == 0]
+    used = docs.select("text").mapInPandas(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency[used["term"].to_numpy()] = used["n"].to_numpy()
+    importance = np.log(1 + docs.count() / frequency) * (1 + evidence / 4)
+
+    def vector(found: np.ndarray, counts: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(counts)) * importance[found]
+        return found, (weights / max(np.linalg.norm(weights), 1e-300)).astype(np.float32)
+
+    examples = sample.mapInPandas(count_examples, "doc_id long, label int, terms array<int>, counts array<int>").toPandas().sort_values("doc_id")
     overall = float(examples["label"].mean()) if len(examples) else 0.0
-    without = float(none["label"].mean()) if len(none) else overall
-    index = NearestExamples(some["doc_id"].tolist(), some["label"].tolist(), [vector(t, c) for t, c in zip(some["terms"], some["counts"])], len(terms))
-    shared = spark.sparkContext.broadcast((index, [t.decode("utf-8", "replace") for t in terms]))
+    index = NearestExamples(examples["doc_id"].tolist(), examples["label"].tolist(), [vector(t, c, importance) for t, c in zip(examples["terms"], examples["counts"])], len(terms))
+    telling = {int(i): terms[i].decode("utf-8", "replace") for i in np.flatnonzero(evidence >= MIN_EVIDENCE)}
+    shared = spark.sparkContext.broadcast((index, importance, telling))
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near, names = shared.value
-        for batch in slices(batches):
+        near, importance, names = shared.value
+        lookup = TermLookup(numbers.value)
+        for batch in slices(batches, 256):
             rows = []
-            for doc_id, found, counts in zip(batch["doc_id"], batch["terms"], batch["counts"]):
-                if not len(found):
-                    rows.append((doc_id, without, [], [], []))
-                    continue
-                places, cosines = near.search(*vector(found, counts), neighbours)
+            vectors = [vector(t, c, importance) for t, c in count_terms(batch["text"], lookup)]
+            for doc_id, (found, _), (places, cosines) in zip(batch["doc_id"], vectors, near.search_all(vectors, neighbours)):
                 votes = cosines**2
-                score = (votes @ near.labels[places] + overall) / (votes.sum() + 1)
-                rows.append((doc_id, min(1.0, score), near.ids[places].tolist(), cosines.tolist(), [names[t] for t in found]))
+                score = votes @ near.labels[places] / votes.sum() if len(places) else overall
+                rows.append((doc_id, min(1.0, score), near.ids[places].tolist(), cosines.tolist(), [names[t] for t in found.tolist() if t in names]))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "evidence", "cosines", "terms"])
 
-    return counted.mapInPandas(vote, "doc_id long, score double, evidence array<long>, cosines array<double>, terms array<string>")
+    return docs.select("doc_id", "text").mapInPandas(vote, "doc_id long, score double, evidence array<long>, cosines array<double>, terms array<string>")
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

@@ -86,6 +86,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert {r["score"] for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_texts_without_telling_words_also_meet_their_nearest_examples(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng) + (" nastyword" if i % 4 == 0 else "")) for i in range(80)]  # a made-up insult
+    docs = spark.createDataFrame(rows + [(100, "a lonely lighthouse keeper"), (101, "the lonely lighthouse")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows] + [(100, 1)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r for r in score_toxicity(docs, labels).collect()}
+    assert found[101]["evidence"][0] == 100 and found[101]["score"] > 0.9
+    assert all(r["evidence"] for r in found.values())
+
+
 def test_block_max_search_is_exact():
     rng = np.random.default_rng(4)
     vectors = []
