@@ -159,9 +159,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
         weights = (1 + np.log(counts)) * importance[found]
         return found, (weights / max(np.linalg.norm(weights), 1e-300)).astype(np.float32)
 
-    examples = sample.mapInPandas(count_examples, "doc_id long, label int, terms array<int>, counts array<int>").toPandas().sort_values("doc_id")
-    overall = float(examples["label"].mean()) if len(examples) else 0.0
-    index = NearestExamples(examples["doc_id"].tolist(), examples["label"].tolist(), [vector(t, c, importance) for t, c in zip(examples["terms"], examples["counts"])], len(terms))
+    examples = sample.mapInPandas(count_examples, "doc_id long, label int, terms array<int>, counts array<int>").toArrow()
+    ids, toxic, vectors = examples["doc_id"].to_pylist(), examples["label"].to_pylist(), []
+    for batch in examples.to_batches():
+        found, counts, ends = batch["terms"].values.to_numpy(), batch["counts"].values.to_numpy(), batch["terms"].offsets.to_numpy()
+        vectors += [vector(found[a:b], counts[a:b], importance) for a, b in zip(ends, ends[1:])]
+    overall = float(np.mean(toxic)) if toxic else 0.0
+    index = NearestExamples(ids, toxic, vectors, len(terms))
     telling = {int(i): terms[i].decode("utf-8", "replace") for i in np.flatnonzero(evidence >= MIN_EVIDENCE)}
     shared = spark.sparkContext.broadcast((index, importance, telling))
 
