@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +32,14 @@ def slices(batches: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.Data
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows].reset_index(drop=True)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about `size` bytes of the column `text`; one long text is a part of its own."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(lengths) - lengths) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                yield batch.slice(a, b - a)
