@@ -12,7 +12,7 @@ from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-DOCS_PER_RANGE = 50_000
+DOCS_PER_RANGE = 4096
 SHARE = 1.5  # words of the mix for each word of the documents
 MAX_REPEATS = 2
 WEIGHTS = (3, 1, 2)

@@ -8,6 +8,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ BLOCK_BYTES = 8 << 20  # text whose documents share a bitmap
 SLICE_BYTES = 1 << 20  # text split into words at once
 PLACE_BITS = 16
 ID_BITS = 20
-MAX_WORDS = 400_000  # kept at hand in a task
-MAX_WORD_BYTES = 64 << 20
+MAX_WORDS = 200_000  # kept at hand in a task
+MAX_WORD_BYTES = 32 << 20
 # Both tokenizers start a new token where one of these follows a visible character.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -122,23 +123,35 @@ class Aligner:
         checksums = [hashlib.sha256(b";".join([self.groups[w] for w in words])).hexdigest() if words else "" for words in found]
         words = np.fromiter(itertools.chain.from_iterable(found), np.int64)
         text = np.repeat(np.arange(len(texts)), [len(w) for w in found])
-        counts = np.array(self.counts, np.int64).reshape(-1, 4)
+        counts = np.frombuffer(self.counts, np.int64).reshape(-1, 4)
         sums = np.zeros((len(texts), 4), np.int64)
         np.add.at(sums, text, counts[words])
         links = counts[:, 3]
         starts, n = (np.cumsum(links) - links)[words], links[words]
         at = np.arange(n.sum()) + np.repeat(starts - (np.cumsum(n) - n), n)
-        return sums, checksums, np.array(self.pairs, np.int64)[at], np.repeat(text, n)
+        return sums, checksums, np.frombuffer(self.pairs, np.int64)[at], np.repeat(text, n)
 
 
-def bitmaps(pairs: np.ndarray, docs: np.ndarray, n_docs: int) -> Iterator[pa.RecordBatch]:
-    """(pair, plane, n, bitmap) of the links `pairs` in documents `docs` of a block, n being the documents in the bitmap.
+@cache
+def aligner_of(byte_level: str, pieces: str) -> Aligner:
+    """The tokenizers of a Python worker, loaded once; each task forgets its words at the end."""
+    return Aligner(byte_level, pieces)
 
-    Plane 0 marks the documents that hold a pair. Plane k marks those in which bit k - 1 of the number of the pair's
-    further occurrences is set. So a pair's links are a weighted sum of popcounts.
+
+def link_keys(pairs: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of pair and document, and how often each occurs."""
+    return np.unique(pairs << PLACE_BITS | docs, return_counts=True)
+
+
+def bitmaps(parts: list[tuple[np.ndarray, np.ndarray]], n_docs: int) -> Iterator[pa.RecordBatch]:
+    """(pair, plane, n, bitmap) of the links of a block of documents, n being the documents in the bitmap.
+
+    `parts` are the `link_keys` of different documents. Plane 0 marks the documents that hold a pair. Plane k marks those
+    in which bit k - 1 of the number of the pair's further occurrences is set. So a pair's links are a weighted sum of popcounts.
     """
-    keys, times = np.unique(pairs << PLACE_BITS | docs, return_counts=True)
-    further = times - 1
+    keys, times = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys)
+    keys, further = keys[order], times[order] - 1
     yield from plane_bitmaps(keys, 0, n_docs)
     for bit in range(int(further.max(initial=0)).bit_length()):
         yield from plane_bitmaps(keys[further >> bit & 1 == 1], bit + 1, n_docs)
@@ -183,21 +196,22 @@ def index_pairs(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         return pa.record_batch([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(len(batch), f.type) for f in schema], schema=schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
+        aligner = aligner_of(byte_level, pieces)
         block, n_docs, size = TaskContext.get().partitionId() << 32, 0, 0
         links: list[tuple[np.ndarray, np.ndarray]] = []
         for part in text_slices(batches, SLICE_BYTES):
             if size > BLOCK_BYTES or n_docs + len(part) > 1 << PLACE_BITS:
-                for found in bitmaps(*map(np.concatenate, zip(*links)), n_docs):
+                for found in bitmaps(links, n_docs):
                     yield filled(block, found)
                 block, n_docs, size, links = block + 1, 0, 0, []
             sums, checksums, pair, text = aligner.digests(part["text"].to_pylist())
             place = pa.array(np.arange(n_docs, n_docs + len(part)))
             yield filled(block, pa.record_batch([place, part["doc_id"], *map(pa.array, sums.T.copy()), pa.array(checksums)], ["place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]))
-            links.append((pair, text + n_docs))
+            links.append(link_keys(pair, text + n_docs))
             n_docs, size = n_docs + len(part), size + part["text"].nbytes
+        aligner.forget()
         if links:
-            for found in bitmaps(*map(np.concatenate, zip(*links)), n_docs):
+            for found in bitmaps(links, n_docs):
                 yield filled(block, found)
 
     return docs.select("doc_id", "text").mapInArrow(index, INDEX)
@@ -254,11 +268,12 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """(doc_id, groups): each text's groups written out, as `a1,a2|b1;a3|b2,b3` with ids of both tokenizers; empty without tokens."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
+        aligner = aligner_of(byte_level, pieces)
         for part in text_slices(batches, SLICE_BYTES):
             found = [[aligner.groups[w] for w in words] for words in aligner.words(part["text"].to_pylist())]
             texts = ["" if None in groups else b";".join(groups).decode() for groups in found]
             yield pa.record_batch([part["doc_id"], pa.array(texts, pa.string())], ["doc_id", "groups"])
+            aligner.forget()
 
     return docs.select("doc_id", "text").mapInArrow(write, "doc_id long, groups string")
 

@@ -13,7 +13,7 @@ import sentencepiece
 from conftest import rows_of
 from tokenizers import Tokenizer
 
-from lakegraph.llm.token_alignment import align_tokenizers, bitmaps, byte_level_table, places, token_groups
+from lakegraph.llm.token_alignment import align_tokenizers, bitmaps, byte_level_table, link_keys, places, token_groups
 
 PARTS = [" ", "  ", "\n", " \n", "\t", "\r\n", "a", "the", "ing", "'s", "é", "é", "▁", "<s>", "<|endoftext|>", "<0x0A>", "日本", "😀", "\xa0", "1", "23", ".", "\x1c", "\x00", "\x85", "ﬁ"]
 
@@ -73,7 +73,7 @@ def test_bitmaps_keep_every_link():
     pairs, docs = rng.zipf(1.3, 20000) % 50, rng.integers(0, 900, 20000)
     docs[:3000] = docs[0]
     found = Counter()
-    for batch in bitmaps(pairs, docs, 900):
+    for batch in bitmaps([link_keys(pairs[docs < 300], docs[docs < 300]), link_keys(pairs[docs >= 300], docs[docs >= 300])], 900):
         for row in batch.to_pylist():
             at = places([row["bitmap"]])
             assert len(at) == row["n"]
