@@ -23,7 +23,8 @@ from lakegraph.streaming.state import read_latest, table_exists, write_batch
 STATE_COLUMNS = ["account_id", "version", "balance", "status", "event_time"]
 
 
-def _winner(feed: DataFrame) -> DataFrame:
+def winning_updates(feed: DataFrame) -> DataFrame:
+    """The last word on each account: its row with the highest version, later arrival and larger update_id."""
     best = F.max(
         F.struct(
             F.col("version"), F.col("arrived_at"), F.col("update_id"),
@@ -51,7 +52,7 @@ def start_account_sync(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)
 
-    writer = _winner(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    writer = winning_updates(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
