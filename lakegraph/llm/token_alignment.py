@@ -63,6 +63,9 @@ class Aligner:
         self.a_bytes = [bytes(table[c] for c in token) for token, _ in vocabulary]
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(names)]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        # Ids as text, followed by what comes after them within a group and at its end.
+        self.a_texts, self.b_texts = (np.array([[b"%d," % i, b"%d%s" % (i, end)] for i in range(len(x))], object) for x, end in ((self.a_bytes, b"|"), (self.b_bytes, b";")))
         self.forget()
 
     def forget(self) -> None:
@@ -76,51 +79,48 @@ class Aligner:
         """Numbers of the words of each text with a blank before it, in order; none for a null or empty text."""
         split = [WORD_START.split(" " + t) if t else [] for t in texts]
         new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 1024):
-            part = new[at : at + 1024]
-            encoded = self.a.encode_batch_fast(part, add_special_tokens=False)
+        for at in range(0, len(new), 4096):
+            part = new[at : at + 4096]
+            a = [x.ids for x in self.a.encode_batch_fast(part, add_special_tokens=False)]
             # The piece tokenizer puts a blank before what it reads; the letter after that keeps it off the word.
-            pieces = self.b.encode(["x" + w for w in part], num_threads=1)
-            for word, a, b in zip(part, encoded, pieces):
-                self._learn(word, a.ids, b[1:])
+            b = [ids[1:] for ids in self.b.encode(["x" + w for w in part], num_threads=1)]
+            data = [w.encode("utf-8", "replace") for w in part]
+            kept = [x == b"".join(map(self.a_bytes.__getitem__, i)) == b"".join(map(self.b_bytes.__getitem__, j)) for x, i, j in zip(data, a, b)]
+            changed = [w for w, k in zip(part, kept) if not k]
+            self.size += sum(map(len, data))
+            self.known.update(zip([*itertools.compress(part, kept), *changed], itertools.count(len(self.groups))))
+            self._learn(list(itertools.compress(a, kept)), list(itertools.compress(b, kept)))
+            self.groups += [None] * len(changed)
+            self.counts.extend([0] * 4 * len(changed))
         return [list(map(self.known.__getitem__, words)) for words in split]
 
-    def _learn(self, word: str, a: list[int], b: list[int]) -> None:
-        data = word.encode("utf-8", "replace")
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        self.known[word] = len(self.groups)
-        self.size += len(data)
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            self.groups.append(None)
-            self.counts.extend((0, 0, 0, 0))
-            return
-        groups, before = [], len(self.pairs)
-        i = j = first_a = first_b = 0
-        a_end, b_end = len(a_parts[0]), len(b_parts[0])
-        while True:
-            self.pairs.append(a[i] << ID_BITS | b[j])
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[first_a : i + 1])) + "|" + ",".join(map(str, b[first_b : j + 1])))
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    break
-                first_a, first_b = i, j
-                a_end, b_end = a_end + len(a_parts[i]), b_end + len(b_parts[j])
-            elif a_end < b_end:
-                i += 1
-                a_end += len(a_parts[i])
-            else:
-                j += 1
-                b_end += len(b_parts[j])
-        self.groups.append(";".join(groups).encode())
-        self.counts.extend((len(a), len(b), len(groups), len(self.pairs) - before))
+    def _learn(self, a_ids: list[list[int]], b_ids: list[list[int]]) -> None:
+        """Keep groups, counts and links of words that have these tokens, as if the words stood in one text."""
+        a, b = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a_ids, b_ids))
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        # Between two neighbouring ends lies one token of each kind, and every two that overlap meet there once.
+        ends = np.union1d(a_ends, b_ends)
+        self.pairs.frombytes((a[np.searchsorted(a_ends, ends)] << ID_BITS | b[np.searchsorted(b_ends, ends)]).tobytes())
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        word_ends = a_ends[np.cumsum(n_a) - 1] if len(n_a) else a_ends
+        shared = a_ends[a_last]
+        n_groups, n_links = (np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (shared, ends))
+        self.counts.frombytes(np.stack([n_a, n_b, n_groups, n_links], axis=1).tobytes())
+        # A group writes its A ids, then its B ids: each token moves on by those of the other kind before it.
+        texts = np.empty(len(a) + len(b), object)
+        a_upto, b_upto = np.flatnonzero(a_last) + 1, np.concatenate([[0], np.flatnonzero(b_last) + 1])
+        texts[np.arange(len(a)) + b_upto[np.cumsum(a_last) - a_last]] = self.a_texts[a, a_last.astype(int)]
+        texts[np.arange(len(b)) + a_upto[np.cumsum(b_last) - b_last]] = self.b_texts[b, b_last.astype(int)]
+        stops = np.cumsum(n_a + n_b).tolist()
+        self.groups += [b"".join(texts[s:e]) for s, e in zip([0, *stops], stops)]
 
     def digests(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """Per text its four counts and the checksum of its groups; then the pair and the text of every link."""
         if len(self.known) > MAX_WORDS or self.size > MAX_WORD_BYTES:
             self.forget()
         found = [[] if any(self.groups[w] is None for w in set(words)) else words for words in self.words(texts)]
-        checksums = [hashlib.sha256(b";".join([self.groups[w] for w in words])).hexdigest() if words else "" for words in found]
+        checksums = [hashlib.sha256(b"".join([self.groups[w] for w in words])[:-1]).hexdigest() if words else "" for words in found]
         words = np.fromiter(itertools.chain.from_iterable(found), np.int64)
         text = np.repeat(np.arange(len(texts)), [len(w) for w in found])
         counts = np.frombuffer(self.counts, np.int64).reshape(-1, 4)
@@ -258,7 +258,8 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     index = materialize(index_pairs(docs, byte_level, pieces), "pair-index")
     counts = materialize(pair_counts(index), "pair-counts")
     best = counts.groupBy("b").agg(F.max("links").alias("most"))
-    scores = counts.join(best, "b").select("pair", "links", (F.col("links") == F.col("most")).alias("best"))
+    # Pairs grow with the documents, so their scores are never sent whole to every task.
+    scores = counts.join(best, "b").select("pair", "links", (F.col("links") == F.col("most")).alias("best")).hint("merge")
     returned = index.filter("pair IS NOT NULL").select("pair", "block", "plane", "n", "bitmap").join(scores, "pair").drop("pair")
     rows = index.filter("pair IS NULL").drop("pair", "plane", "n", "bitmap").unionByName(returned, allowMissingColumns=True)
     return rows.groupBy("block").applyInArrow(score_block, SCORED)
@@ -271,7 +272,7 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         aligner = aligner_of(byte_level, pieces)
         for part in text_slices(batches, SLICE_BYTES):
             found = [[aligner.groups[w] for w in words] for words in aligner.words(part["text"].to_pylist())]
-            texts = ["" if None in groups else b";".join(groups).decode() for groups in found]
+            texts = ["" if None in groups else b"".join(groups)[:-1].decode() for groups in found]
             yield pa.record_batch([part["doc_id"], pa.array(texts, pa.string())], ["doc_id", "groups"])
             aligner.forget()
 
