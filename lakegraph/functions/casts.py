@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Exact type for money inside a job; results are cast to MONEY_OUT.
@@ -50,6 +51,12 @@ def strict_date(c) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def strict_timestamp(day, time) -> Column:
+    """A date column and a HH:mm:ss text as one timestamp; null unless both are valid."""
+    both = F.concat_ws(" ", _col(day).cast("string"), _col(time))
+    return F.when(_col(day).isNotNull() & _col(time).rlike(TIME_PATTERN), F.try_to_timestamp(both, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def money(c) -> Column:
     """Round an exact amount to cents for output."""
     return F.round(_col(c), 2).cast(MONEY_OUT)

@@ -8,6 +8,7 @@ algorithm collects the graph to the driver (only scalars such as a norm or a cha
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -777,6 +778,26 @@ def fastrp(nodes: DataFrame, edges: DataFrame, dimension: int = 128, iteration_w
     return nodes.select("id").join(sparse, "id", "left").select("id", dense.alias("embedding"))
 
 
+def sage(features: DataFrame, neighbours: DataFrame, layers: int, weights: Sequence[Sequence[float]]) -> DataFrame:
+    """(id, v): node vectors after `layers` rounds of blending with the average of the neighbours' vectors.
+
+    features: (id, v); neighbours: (node, nbr). In each round a node's vector, followed by that average, is multiplied by
+    `weights`; negative numbers become 0 and the result is scaled to length 1. Averages are taken in parts before they
+    are shuffled, so a node with very many neighbours costs no more than its edges.
+    """
+    width = len(weights[0]) // 2
+    state = _cp(features.select("id", "v"))
+    for _ in range(layers):
+        near = neighbours.join(state.select(F.col("id").alias("nbr"), "v"), "nbr").groupBy(F.col("node").alias("id"))
+        means = near.agg(F.array(*[F.avg(F.get("v", F.lit(i))) for i in range(width)]).alias("mean"))
+        both = state.join(means, "id", "left").select("id", F.concat("v", F.coalesce("mean", F.array(*[F.lit(0.0)] * width))).alias("x"))
+        rows = [sum((F.get("x", F.lit(j)) * float(w) for j, w in enumerate(row) if w), F.lit(0.0)) for row in weights]
+        blended = both.select("id", F.array(*[F.greatest(r, F.lit(0.0)) for r in rows]).alias("y"))
+        length = F.sqrt(F.aggregate("y", F.lit(0.0), lambda a, y: a + y * y))
+        state = _cp(blended.withColumn("n", length).select("id", F.transform("y", lambda y: F.when(F.col("n") > 0, y / F.col("n")).otherwise(0.0)).alias("v")))
+    return state
+
+
 def indexed_adjacency(und: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(adjacency: node, idx 1..deg, nbr) and (degrees: node, deg) of an undirected edge list.
 

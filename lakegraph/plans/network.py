@@ -192,6 +192,18 @@ def account_fastrp_embeddings(spark: SparkSession, base: str, dimension: int = 1
     return A.fastrp(nodes, edges, dimension).select(F.col("id").alias("account_id"), "embedding")
 
 
+# Weighs an account's own four features fully and those of its counterparties half.
+OWN_AND_HALF = [[1.0 if j == i else 0.5 if j == i + 4 else 0.0 for j in range(8)] for i in range(4)]
+
+
+def account_sage_embeddings(spark: SparkSession, base: str, layers: int = 2, weights: list[list[float]] = OWN_AND_HALF) -> DataFrame:
+    """Account vectors from degrees and money moved, blended with the counterparties' by given weights in each layer."""
+    nodes, edges = transfer_graph(Book(spark, base))
+    amounts = [F.greatest(F.col(c).cast("double"), F.lit(0.0)) for c in ("out_degree", "in_degree", "total_sent", "total_received")]
+    features = transfer_degree(spark, base).select(F.col("account_id").alias("id"), F.array(*map(F.log1p, amounts)).alias("v"))
+    return A.sage(features, A.both_directions(A.undirected_simple(edges)), layers, weights).select(F.col("id").alias("account_id"), F.col("v").alias("embedding"))
+
+
 def account_node2vec_embeddings(
     spark: SparkSession, base: str, dimension: int = 64, walk_length: int = 80, walks_per_node: int = 10
 ) -> DataFrame:

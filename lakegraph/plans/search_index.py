@@ -19,7 +19,7 @@ from lakegraph.operators.documents import current_files, describes_links, html_t
 from lakegraph.operators.relational import global_rank, sorted_list, top_k_per_group, union_all
 from lakegraph.operators.stored import StoredTable
 from lakegraph.operators.vectors import exact_top_k, usable_vectors
-from lakegraph.plans.document_graph import EmbeddingModel, document_chunks, embedding_udf
+from lakegraph.plans.document_graph import EmbeddingModel, document_chunks, embedding_udf, hashing_model
 from lakegraph.session import materialize, scratch_path
 from lakegraph.sources.book import Book
 
@@ -160,3 +160,23 @@ def related_entities(spark: SparkSession, base: str, **search) -> DataFrame:
     labels = {"Customer": "customer_ids", "Stock": "stock_ids", "Company": "company_ids"}
     reached = union_all([hits.select("query", "rank", F.lit(label).alias("label"), F.explode(ids).alias("entity_id")) for label, ids in labels.items()])
     return reached.filter("entity_id != ''").groupBy("query", "label", "entity_id").agg(F.min("rank").alias("first_rank"), F.count("*").alias("hits"))
+
+
+def profile_research_matches(
+    spark: SparkSession, base: str, k: int = 5, document_type: str = "investment_guide", model: EmbeddingModel | None = None, dimensions: int = 384
+) -> DataFrame:
+    """The k chunks closest to the opening of each customer profile among research documents of one type.
+
+    Only chunks of that type are embedded and compared, so k of them return whenever there are k.
+    """
+    docs, chunks = document_chunks(Book(spark, base).profile_pages)
+    wanted = (F.col("document_type") == document_type).alias("candidate")
+    asks = ((F.col("document_type") == "customer_profile") & (F.col("index") == 0)).alias("asks")
+    used = materialize(chunks.select("chunk_id", "document_id", "text", wanted, asks).filter("candidate OR asks"), "chunks")
+    numbered = global_rank(used.select("chunk_id"), [], [("chunk_id", False)], {"number": "row_number"})
+    vectors = materialize(used.join(numbered, "chunk_id").withColumn("embedding", embedding_udf(model or hashing_model(dimensions), dimensions)("text")), "vectors")
+    near = exact_top_k(*[usable_vectors(vectors.filter(side), "number", "embedding") for side in ("asks", "candidate")], k, digits=6)
+    asked = vectors.select(F.col("number").cast("long").alias("query_id"), "document_id")
+    found = vectors.select(F.col("number").cast("long").alias("vec_id"), "chunk_id")
+    paths = docs.select("document_id", F.col("source_path").alias("profile_path"))
+    return near.join(asked, "query_id").join(found, "vec_id").join(paths, "document_id").select("profile_path", "rank", "chunk_id", "score")
