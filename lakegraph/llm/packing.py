@@ -6,7 +6,6 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -14,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegraph.llm.samples import kept_in_worker
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -79,17 +79,11 @@ def normal_text(text: str | None) -> bytes:
     return data if b"<|" in data else data.lower()
 
 
-@cache
-def tokens_of(path: str) -> Tokens:
-    """One tokenizer and word memory for all tasks of a Python worker."""
-    return Tokens(path)
-
-
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids) for each piece of at most `capacity` tokens of `docs` (doc_id, text)."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = tokens_of(tokenizer)
+        tokens = kept_in_worker(Tokens, tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]

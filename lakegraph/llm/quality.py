@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegraph.llm.samples import in_part, labelled_sample
+from lakegraph.llm.samples import free_worker, in_part, labelled_sample
 from lakegraph.sources.raw import read_raw_table
 
 PASSAGE_BYTES = 1024
@@ -145,6 +145,7 @@ def quality_score(text: Column | str, model: PassageAttention) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_worker()
         for texts in batches:
             scores = [model.score([encode_passages(t) for t in texts.iloc[i : i + 256]]) for i in range(0, len(texts), 256)]
             yield pd.Series(np.concatenate([*scores, np.zeros(0)]))

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegraph.llm.samples import free_worker
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -90,6 +91,7 @@ def placed(texts: DataFrame, find: Callable[[dict], Iterator[tuple[int, int, int
     """(core, span, places) of what `find` yields for each row of `texts`: at, first, last, core and span."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 rows = batch.slice(at, TEXTS).to_pylist()

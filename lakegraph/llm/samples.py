@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,3 +43,19 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         for a, b in zip(cuts, cuts[1:]):
             if a < b:
                 yield batch.slice(a, b - a)
+
+
+_kept: dict[tuple, object] = {}
+
+
+def kept_in_worker(make: Callable, *arguments):
+    """What `make` gives for `arguments`, made once in a Python worker and kept for its next tasks of this kind."""
+    if (make, *arguments) not in _kept:
+        free_worker()
+        _kept[make, *arguments] = make(*arguments)
+    return _kept[make, *arguments]
+
+
+def free_worker() -> None:
+    """Drop what tasks of another kind kept in this Python worker, before a task that needs the memory."""
+    _kept.clear()

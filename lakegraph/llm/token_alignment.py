@@ -8,7 +8,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakegraph.llm.samples import text_slices
+from lakegraph.llm.samples import kept_in_worker, text_slices
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -132,12 +131,6 @@ class Aligner:
         return sums, checksums, np.frombuffer(self.pairs, np.int64)[at], np.repeat(text, n)
 
 
-@cache
-def aligner_of(byte_level: str, pieces: str) -> Aligner:
-    """The tokenizers of a Python worker, loaded once; each task forgets its words at the end."""
-    return Aligner(byte_level, pieces)
-
-
 def link_keys(pairs: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of pair and document, and how often each occurs."""
     return np.unique(pairs << PLACE_BITS | docs, return_counts=True)
@@ -196,7 +189,7 @@ def index_pairs(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         return pa.record_batch([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(len(batch), f.type) for f in schema], schema=schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = aligner_of(byte_level, pieces)
+        aligner = kept_in_worker(Aligner, byte_level, pieces)
         block, n_docs, size = TaskContext.get().partitionId() << 32, 0, 0
         links: list[tuple[np.ndarray, np.ndarray]] = []
         for part in text_slices(batches, SLICE_BYTES):
@@ -269,7 +262,7 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """(doc_id, groups): each text's groups written out, as `a1,a2|b1;a3|b2,b3` with ids of both tokenizers; empty without tokens."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = aligner_of(byte_level, pieces)
+        aligner = kept_in_worker(Aligner, byte_level, pieces)
         for part in text_slices(batches, SLICE_BYTES):
             found = [[aligner.groups[w] for w in words] for words in aligner.words(part["text"].to_pylist())]
             texts = ["" if None in groups else b"".join(groups)[:-1].decode() for groups in found]
