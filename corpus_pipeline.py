@@ -24,10 +24,18 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     return docs.filter(quality_score("text", model) >= THRESHOLD)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """`docs` with a hash of id and text, which tells rows apart whose id is null or shared."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once; documents without an id go."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, that with the smallest id; repeated rows are kept once."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return keyed.join(materialize(kept.select("_row"), "kept-documents"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -43,8 +51,10 @@ def readable(data):
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents in which a benchmark question stands, as written or with other values."""
-    leaks = find_benchmark_items(docs, read_raw_table(spark, base, "benchmark"))
-    return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    keyed = with_row_key(docs)
+    leaks = find_benchmark_items(keyed.select(F.col("_row").alias("doc_id"), "text"), read_raw_table(spark, base, "benchmark"))
+    leaks = materialize(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return keyed.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
