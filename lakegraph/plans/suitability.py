@@ -1,4 +1,4 @@
-"""Reviews of single investors and accounts: portfolios that don't fit the stated risk, and transfers beyond the balance."""
+"""Reviews of single investors and accounts: peers, portfolios that don't fit the stated risk, and transfers beyond the balance."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegraph.functions.casts import money, strict_timestamp
+from lakegraph.operators.neighbours import nearest_points
 from lakegraph.operators.relational import global_rank
 from lakegraph.session import materialize
 from lakegraph.sources.book import Book
@@ -58,3 +59,28 @@ def overdrawn_transfers(spark: SparkSession, base: str) -> DataFrame:
         "transaction_id", "from_account_id", F.col("sent_at").cast("timestamp").alias("sent_at"), money("amount").alias("amount"), "version",
         F.col("balance").cast("decimal(18,2)").alias("balance"), money(F.col("amount") - F.col("balance")).alias("shortfall"),
     )
+
+
+def investor_points(b: Book) -> DataFrame:
+    """(id, x): risk profile, income, credit score, balance and portfolio value of each investor, on a scale from 0 to 1.
+
+    Amounts become the share of investors with a smaller one. Investors lacking one of the first three are left out.
+    """
+    stated = F.lower(F.trim("risk_profile"))
+    risk = F.when(stated == "conservative", 0.0).when(stated == "moderate", 0.5).when(stated == "aggressive", 1.0)
+    owned = b.accounts.groupBy("customer_id").agg(F.sum("balance").alias("balance"))
+    held = b.positions().groupBy("customer_id").agg(F.sum("current_value").alias("value"))
+    known = b.investors.select("customer_id", risk.alias("risk"), "annual_income", "credit_score").dropna()
+    rows = known.join(owned, "customer_id", "left").join(held, "customer_id", "left").fillna(0, ["balance", "value"])
+    rows = materialize(rows, "investor-properties")
+    n = rows.count()
+    for c in ("annual_income", "credit_score", "balance", "value"):
+        rows = global_rank(rows, [], [(c, False)], {"place": "rank"}).withColumn(c, (F.col("place") - 1) / F.lit(n)).drop("place")
+    return materialize(rows.select(F.col("customer_id").alias("id"), F.array("risk", "annual_income", "credit_score", "balance", "value").alias("x")), "investor-points")
+
+
+def similar_investors(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The k investors most like each investor; a small share of them may be near neighbours instead of the nearest."""
+    near = nearest_points(investor_points(Book(spark, base)), k).withColumn("similarity", F.round(1 / (1 + F.col("distance")), 15))
+    order = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
+    return near.select(F.col("id").alias("customer_id"), F.row_number().over(order).alias("rank"), F.col("other").alias("other_id"), "similarity")

@@ -137,3 +137,33 @@ def test_daily_flows_in_batches_with_late_replays(spark, odd, tmp_path):
         flows.start_daily_flows(spark, source, f"{work}/totals", f"{work}/checkpoint", 1).awaitTermination()
         found = {(r[0], r[1]): [r[2], float(r[3]), r[4], float(r[5])] for r in flows.daily_flows(spark, f"{work}/totals").collect()}
         assert found.keys() == want.keys() and all(math.dist(found[k], want[k]) < 0.006 * 2 for k in want)
+
+
+def test_similar_investors_are_nearly_always_the_nearest(spark, sf001):
+    b = Book(spark, sf001)
+    balance, value, owner = defaultdict(float), defaultdict(float), {}
+    for r in b.accounts.collect():
+        owner[r["account_id"]] = r["customer_id"]
+        balance[r["customer_id"]] += float(r["balance"] or 0)
+    for r in b.holdings.collect():
+        value[owner.get(r["account_id"])] += float(r["current_value"] or 0)
+    risks = {"conservative": 0.0, "moderate": 0.5, "aggressive": 1.0}
+    rows = {}
+    for r in b.investors.collect():
+        known = (risks.get((r["risk_profile"] or "").strip().lower()), r["annual_income"], r["credit_score"])
+        if None not in known:
+            rows[r["customer_id"]] = (*known, round(balance[r["customer_id"]], 4), round(value[r["customer_id"]], 4))
+    ids, x = list(rows), np.array(list(rows.values()), float)
+    for column in x.T[1:]:
+        column[:] = np.searchsorted(np.sort(column), column, "left") / len(column)
+    place = {c: i for i, c in enumerate(ids)}
+    similarity = 1 / (1 + np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2)))
+    np.fill_diagonal(similarity, -1)
+    fifth = np.sort(similarity, axis=1)[:, -5]
+    found = suitability.similar_investors(spark, sf001).collect()
+    assert len(found) == 5 * len(ids) == len({(r["customer_id"], r["other_id"]) for r in found})
+    for r in found:
+        assert r["similarity"] == pytest.approx(similarity[place[r["customer_id"]], place[r["other_id"]]], abs=1e-9)
+    right = np.mean([r["similarity"] >= fifth[place[r["customer_id"]]] - 1e-9 for r in found])
+    assert right >= 0.9, right
+    print("share of right neighbours", right)
