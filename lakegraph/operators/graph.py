@@ -228,42 +228,6 @@ def detach_delete(g: Graph, label: str, where) -> tuple[Graph, DataFrame]:
     return Graph(new_nodes, new_edges), report
 
 
-def upsert_nodes(existing: DataFrame, updates: DataFrame, key: str, order_col: str | None = None) -> DataFrame:
-    """Insert or update rows by key: listed columns are replaced, the others kept.
-
-    Updates are first reduced to one row per key (the largest `order_col` wins), then
-    merged with a full outer join.
-    """
-    from pyspark.sql import Window
-
-    if order_col is not None:
-        w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
-        updates = updates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    else:
-        updates = updates.dropDuplicates([key])
-    upd_cols = [c for c in updates.columns if c != key]
-    u = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in upd_cols]).withColumn("_matched", F.lit(True))
-    j = existing.join(u, key, "full_outer")
-    out_cols = [key]
-    for c in existing.columns:
-        if c == key:
-            continue
-        if c in upd_cols:
-            out_cols.append(F.when(F.col("_matched"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out_cols.append(F.col(c))
-    for c in upd_cols:
-        if c not in existing.columns:
-            out_cols.append(F.col(f"_u_{c}").alias(c))
-    return j.select(*out_cols)
-
-
-def merge_edges(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Add edges not already present; running it twice changes nothing."""
-    fresh = new.dropDuplicates(["src", "dst"]).join(existing.select("src", "dst"), ["src", "dst"], "left_anti")
-    return existing.unionByName(fresh, allowMissingColumns=True)
-
-
 # ---------------------------------------------------------------------------------------
 # Storage
 

@@ -1,4 +1,4 @@
-"""Ordering, top-k, shares of a total and grouped lists."""
+"""Ordering, top-k, ranks over large frames and grouped lists."""
 
 from __future__ import annotations
 
@@ -28,12 +28,6 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence, k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def share_of_total(df: DataFrame, value: str, partition_by: Sequence[str] = ()) -> Column:
-    """value × 100 / total over the partition (the whole frame when empty)."""
-    w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    return F.try_divide(F.col(value) * 100, F.sum(value).over(w))
-
-
 def sorted_list(column, distinct: bool = False) -> Column:
     """A sorted list of the group's non-null values; empty, never null."""
     c = F.col(column) if isinstance(column, str) else column
