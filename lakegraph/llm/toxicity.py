@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,32 +16,13 @@ from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
 THRESHOLD = 0.3
-COMMON = 8  # terms of at least one in eight examples are kept as dense rows
+COMMON = 16  # terms of at least one in sixteen examples are kept as dense rows
+BLOCK = 1024  # neighbouring examples that share one largest weight for each term
 MIN_EVIDENCE = 24.0  # likelihood ratio (G-test) of terms named as telling, about one in a million by chance
 
 
-def word_terms(word: bytes) -> list[bytes]:
-    """A word with its first and last four and five bytes, so that rare forms of one stem meet."""
-    if len(word) <= 4:
-        return [word]
-    return [word, b"^" + word[:4], b"^" + word[:5], word[-4:] + b"$", word[-5:] + b"$"]
-
-
-class TermLookup(dict):
-    """Word -> numbers of its known terms, filled as words are met and emptied when it grows large."""
-
-    def __init__(self, terms: dict[bytes, int]):
-        self.terms = terms
-
-    def __missing__(self, word: bytes) -> list[int]:
-        if len(self) > 500_000:
-            self.clear()
-        found = self[word] = [self.terms[t] for t in word_terms(word) if t in self.terms]
-        return found
-
-
 def term_evidence(sample: DataFrame) -> DataFrame:
-    """(term, evidence) for all terms of `sample` (text, label 0 or 1): how far beyond chance label 1 uses it, else 0.
+    """(term, evidence) for all words of `sample` (text, label 0 or 1): how far beyond chance label 1 uses it, else 0.
 
     Equal texts count once, else every word of a much copied document would look telling.
     """
@@ -53,7 +33,7 @@ def term_evidence(sample: DataFrame) -> DataFrame:
             for label in (0, 1):
                 found: Counter[bytes] = Counter()
                 for text in batch["text"][batch["label"] == label]:
-                    found.update({t for w in set(normal_words(text)) for t in word_terms(w)})
+                    found.update(set(normal_words(text)))
                 yield pd.DataFrame({"term": list(found), "label": label, "n": list(found.values())})
 
     sizes = {label: n for label, n in sample.groupBy("label").count().collect()}
@@ -65,62 +45,109 @@ def term_evidence(sample: DataFrame) -> DataFrame:
     return counts.select("term", F.when(hits > n * max(0.5, share), evidence).otherwise(0.0).alias("evidence"))
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class NearestExamples:
-    """Exact top-k cosine search over labelled sparse vectors.
+    """Exact top-k cosine search over labelled sparse vectors in a block-max inverted index.
 
-    Terms that many examples share are multiplied as a dense matrix, the others add up along their postings.
+    Terms that many examples share are multiplied as a dense matrix, which gives every example a first part of
+    its cosine. The other terms have postings, cut into blocks of similar examples with the largest weight of
+    each. Postings of a block are read only if its best first part and these weights can reach the k-th best.
     """
 
-    def __init__(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, np.float64)
-        term = np.concatenate([t for t, _ in vectors] or [np.zeros(0)]).astype(np.int32)
-        by = np.argsort(term, kind="stable")
-        self.example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t, _ in vectors])[by]
-        self.weight = np.concatenate([w for _, w in vectors] or [np.zeros(0)]).astype(np.float32)[by]
-        self.start = np.append(0, np.cumsum(np.bincount(term, minlength=n_terms)))
-
-    @cached_property
-    def dense(self) -> tuple[np.ndarray, np.ndarray]:
-        """Row of each common term, -1 for others, and the rows."""
-        common = np.flatnonzero(np.diff(self.start) * COMMON >= max(1, len(self.ids)))
-        row = np.full(len(self.start) - 1, -1)
-        row[common] = np.arange(len(common))
-        rows = np.zeros((len(common), len(self.ids)), np.float32)
-        for r, t in zip(rows, common):
-            span = slice(self.start[t], self.start[t + 1])
-            r[self.example[span]] = self.weight[span]
-        return row, rows
+    def __init__(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int = BLOCK):
+        n = len(ids)
+        self.block, self.n_blocks = block, max(1, -(-n // block))
+        term = np.concatenate([t for t, _ in vectors] or [np.zeros(0)]).astype(np.int64)
+        weight = np.concatenate([w for _, w in vectors] or [np.zeros(0)]).astype(np.float32)
+        example = np.repeat(np.arange(n), [len(t) for t, _ in vectors])
+        common = np.flatnonzero(np.bincount(term, minlength=n_terms) * COMMON >= max(1, n))
+        self.row = np.full(n_terms, -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        dense = self.row[term] >= 0
+        rows = np.zeros((len(common), n), np.float32)
+        rows[self.row[term[dense]], example[dense]] = weight[dense]
+        order = self._neighbours_together(rows)
+        self.rows = np.zeros((len(common), self.n_blocks * block), np.float32)
+        self.rows[:, :n] = rows[:, order]
+        self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, np.float64)[order]
+
+        term, weight, example = term[~dense], weight[~dense], np.argsort(order)[example[~dense]]
+        by = np.lexsort((example, term))
+        self.example, self.weight = example[by].astype(np.int32), weight[by]
+        part = term[by] * self.n_blocks + self.example // block
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        self.part_start = np.append(first, len(part))
+        self.part_block = part[first] % self.n_blocks
+        self.part_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.term_start = np.searchsorted(part[first], np.arange(n_terms + 1) * self.n_blocks)
+
+    @staticmethod
+    def _neighbours_together(rows: np.ndarray) -> np.ndarray:
+        """An order of the examples by the main directions of their common terms, such as their language."""
+        if not rows.size:
+            return np.arange(rows.shape[1])
+        _, axes = np.linalg.eigh((rows @ rows.T).astype(np.float64))
+        main = axes[:, -6:].T @ rows
+        return np.lexsort([main[0], *(main[1:] > np.median(main[1:], axis=1, keepdims=True))])
 
     def search_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each vector the positions and cosines of the k nearest examples with a positive cosine, nearest first."""
-        row, rows = self.dense
-        left = np.zeros((len(vectors), len(rows)), np.float32)
+        left = np.zeros((len(vectors), len(self.rows)), np.float32)
         for line, (terms, weights) in zip(left, vectors):
-            common = row[terms] >= 0
-            line[row[terms[common]]] = weights[common]
-        out = []
-        for scores, (terms, weights) in zip(left @ rows, vectors):
-            rare = row[terms] < 0
-            first, sizes = self.start[terms[rare]], self.start[terms[rare] + 1] - self.start[terms[rare]]
-            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            scores = scores + np.bincount(self.example[at], self.weight[at] * np.repeat(weights[rare], sizes), minlength=len(scores))
+            common = self.row[terms] >= 0
+            line[self.row[terms[common]]] = weights[common]
+        return [self._finish(scores, terms, weights, k) for scores, (terms, weights) in zip(left @ self.rows, vectors)]
+
+    def _finish(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the postings of the blocks that can hold one of the k nearest to `scores`, then pick those."""
+        rare = self.row[terms] < 0
+        starts, ends = self.term_start[terms[rare]], self.term_start[terms[rare] + 1]
+        parts, weights = ranges(starts, ends), np.repeat(weights[rare], ends - starts)
+        blocks = self.part_block[parts]
+        bound = scores.reshape(self.n_blocks, -1).max(axis=1) + np.bincount(blocks, weights * self.part_most[parts], minlength=self.n_blocks)
+        best = np.arange(self.n_blocks) == bound.argmax()
+        for _ in range(2):
+            inside = best[blocks]
+            starts, ends = self.part_start[parts[inside]], self.part_start[parts[inside] + 1]
+            at = ranges(starts, ends)
+            scores = scores + np.bincount(self.example[at], self.weight[at] * np.repeat(weights[inside], ends - starts), minlength=len(scores))
             least = np.partition(scores, -k)[-k] - 1e-6 if len(scores) > k else 0.0
-            near = np.flatnonzero((scores >= least) & (scores > 0))
-            near = near[np.lexsort((self.ids[near], -np.round(scores[near], 6)))][:k]
-            out.append((near, scores[near]))
-        return out
+            best = (bound >= least) & ~best
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.lexsort((self.ids[near], -np.round(scores[near], 6)))][:k]
+        return near, scores[near]
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The same for one vector."""
         return self.search_all([(terms, weights)], k)[0]
 
 
+def fit_calibration(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """(shift, slope) of the logistic curve from a share of votes to how often such documents have label 1.
+
+    Targets are drawn slightly towards each other, so that labels which votes separate fully give a finite slope.
+    """
+    hits = labels.sum()
+    target = np.where(labels > 0, (hits + 1) / (hits + 2), 1 / (len(labels) - hits + 2))
+    inputs, curve = np.stack([np.ones(len(votes)), votes], axis=1), np.zeros(2)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
+        bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        curve = curve + np.clip(np.linalg.solve(bend, inputs.T @ (target - p) - 1e-3 * curve), -2, 2)
+    return float(curve[0]), float(curve[1])
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
     """(doc_id, score, evidence, cosines, terms) for every row of `docs` (doc_id, text).
 
-    The vectors hold all words, word beginnings and word endings of a text, weighted by TF-IDF with document
-    frequencies over all texts, and more the more they speak for toxicity among the labelled documents. The
-    score is the toxic share among the nearest examples, each weighted by its squared cosine.
+    The vectors hold all words of a text, weighted by TF-IDF with document frequencies over all texts, and more
+    the more they speak for toxicity among the labelled documents. The nearest examples vote with their squared
+    cosines, and the score is how often examples with such a toxic share of votes among the others are toxic.
     `evidence` lists those examples' ids, `terms` the document's telling terms.
 
     `labels` has doc_id and toxic (0 or 1); at most `max_examples` labelled documents, picked by
@@ -134,20 +161,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     terms, evidence = known["term"].to_pylist(), known["evidence"].to_numpy()
     numbers = spark.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
 
-    def count_terms(texts: pd.Series, known: TermLookup) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [np.unique(np.array([t for w in normal_words(text) for t in known[w]], np.int64), return_counts=True) for text in texts]
+    def count_terms(texts: pd.Series) -> list[tuple[np.ndarray, np.ndarray]]:
+        known = numbers.value
+        return [np.unique(np.array([known[w] for w in normal_words(text) if w in known], np.int64), return_counts=True) for text in texts]
 
     def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lookup, found = TermLookup(numbers.value), np.zeros(len(numbers.value), np.int64)
+        found = np.zeros(len(numbers.value), np.int64)
         for batch in slices(batches):
-            for used, _ in count_terms(batch["text"], lookup):
+            for used, _ in count_terms(batch["text"]):
                 found[used] += 1
         yield pd.DataFrame({"term": np.flatnonzero(found), "n": found[found > 0]})
 
     def count_examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lookup = TermLookup(numbers.value)
         for batch in slices(batches):
-            found = count_terms(batch["text"], lookup)
+            found = count_terms(batch["text"])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "terms": [t for t, _ in found], "counts": [n for _, n in found]})
 
     frequency = np.ones(len(terms))
@@ -169,19 +196,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     telling = {int(i): terms[i].decode("utf-8", "replace") for i in np.flatnonzero(evidence >= MIN_EVIDENCE)}
     shared = spark.sparkContext.broadcast((index, importance, telling))
 
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def vote(batches: Iterator[pd.DataFrame], curve: tuple[float, float] | None, apart: bool = False) -> Iterator[pd.DataFrame]:
+        """Scores by the toxic share of votes, put through `curve` if given; `apart`: no example votes on itself."""
         near, importance, names = shared.value
-        lookup = TermLookup(numbers.value)
         for batch in slices(batches, 256):
             rows = []
-            vectors = [vector(t, c, importance) for t, c in count_terms(batch["text"], lookup)]
-            for doc_id, (found, _), (places, cosines) in zip(batch["doc_id"], vectors, near.search_all(vectors, neighbours)):
+            vectors = [vector(t, c, importance) for t, c in count_terms(batch["text"])]
+            for doc_id, (found, _), (places, cosines) in zip(batch["doc_id"], vectors, near.search_all(vectors, neighbours + apart)):
+                if apart:
+                    other = near.ids[places] != doc_id
+                    places, cosines = places[other][:neighbours], cosines[other][:neighbours]
                 votes = cosines**2
                 score = votes @ near.labels[places] / votes.sum() if len(places) else overall
-                rows.append((doc_id, min(1.0, score), near.ids[places].tolist(), cosines.tolist(), [names[t] for t in found.tolist() if t in names]))
+                if curve and len(places):
+                    score = 1 / (1 + np.exp(-curve[0] - curve[1] * score))
+                rows.append((doc_id, float(min(1.0, score)), near.ids[places].tolist(), cosines.tolist(), [names[t] for t in found.tolist() if t in names]))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "evidence", "cosines", "terms"])
 
-    return docs.select("doc_id", "text").mapInPandas(vote, "doc_id long, score double, evidence array<long>, cosines array<double>, terms array<string>")
+    columns = "doc_id long, score double, evidence array<long>, cosines array<double>, terms array<string>"
+    curve = None
+    if 0 < overall < 1:  # with one label only, there is nothing to fit
+        among = sample.select("doc_id", "text").mapInPandas(lambda batches: vote(batches, None, apart=True), columns).select("doc_id", "score").toPandas()
+        curve = fit_calibration(among["score"].to_numpy(), among["doc_id"].map(dict(zip(ids, toxic))).to_numpy(float))
+    return docs.select("doc_id", "text").mapInPandas(lambda batches: vote(batches, curve), columns)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

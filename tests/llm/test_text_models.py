@@ -11,7 +11,7 @@ import numpy as np
 from lakegraph.llm.byte_model import ByteModel, count_codes
 from lakegraph.llm.lm_score import score_documents
 from lakegraph.llm.quality import encode_passages, quality_score, train_quality_model
-from lakegraph.llm.toxicity import NearestExamples, score_toxicity
+from lakegraph.llm.toxicity import NearestExamples, fit_calibration, score_toxicity
 
 WORDS = "river stone cloud paper window garden letter silver morning people answer market".split()
 
@@ -106,8 +106,36 @@ def test_block_max_search_is_exact():
     dense = np.zeros((300, 40))
     for row, (terms, weights) in zip(dense, vectors):
         row[terms] = weights
-    index = NearestExamples(list(range(300)), [0] * 300, vectors, 40)
-    for i in range(0, 300, 7):
-        _, cosines = index.search(*vectors[i], 10)
-        want = np.sort(dense @ dense[i])[::-1][:10]
-        assert np.allclose(cosines, want[want > 0])
+    for n_terms, block in ((40, 16), (40, 1024), (4000, 16)):  # with 4000 numbers, each block of examples has terms of its own
+        if n_terms > 40:
+            vectors = [(terms + 40 * (i // 10), weights) for i, (terms, weights) in enumerate(vectors)]
+            dense = np.zeros((300, n_terms))
+            for row, (terms, weights) in zip(dense, vectors):
+                row[terms] = weights
+        index = NearestExamples(list(range(300)), [0] * 300, vectors, n_terms, block)
+        for i in range(0, 300, 7):
+            places, cosines = index.search(*vectors[i], 10)
+            want = np.sort(dense @ dense[i])[::-1][:10]
+            assert np.allclose(cosines, want[want > 0])
+            assert np.allclose(dense[index.ids[places]] @ dense[i], cosines)
+
+
+def test_calibration_follows_how_often_a_share_of_votes_is_right():
+    votes = np.repeat([0.0, 0.5, 1.0], 200)
+    labels = np.concatenate([np.arange(200) < n for n in (20, 100, 180)]).astype(float)
+    shift, slope = fit_calibration(votes, labels)
+    assert np.allclose(1 / (1 + np.exp(-shift - slope * np.array([0.0, 0.5, 1.0]))), [0.1, 0.5, 0.9], atol=0.01)
+    assert all(map(math.isfinite, fit_calibration(np.array([0.0, 1.0]), np.array([0.0, 1.0]))))
+
+
+def test_toxicity_of_odd_rows(spark):
+    rows = [(1, "a nastyword here"), (1, "a nastyword here"), (2, "nastyword"), (3, "kind words"), (4, "kind words " * 60_000), (None, None), (5, "")]  # a made-up insult
+    docs = spark.createDataFrame([(*r, "x", 0.5) for r in rows], "doc_id long, text string, label string, score double")
+    labels = spark.createDataFrame([(1, 1), (3, 0), (None, 1), (4, None)], "doc_id long, toxic int")
+    found = score_toxicity(docs, labels).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(str(i) for i, _ in rows)
+    assert all(0 <= r["score"] <= 1 for r in found)
+    assert len({r["score"] for r in found if r["doc_id"] == 1}) == 1
+    assert score_toxicity(docs.limit(0), labels).count() == 0
+    for only in (0, 1):  # labels of one kind leave nothing to weigh
+        assert {r["score"] for r in score_toxicity(docs, labels.filter(f"toxic = {only}")).collect()} == {float(only)}
