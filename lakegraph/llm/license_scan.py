@@ -62,7 +62,7 @@ def seeds(notice: str) -> list[tuple[int, str]]:
 
 @cache
 def notice_search(notices: tuple[tuple[str, str], ...]):
-    """An automaton over all seeds and one bounded-error pattern for each notice."""
+    """An automaton over all seeds, and two bounded-error patterns for each notice: its next match and its best match."""
     found: dict[str, list[tuple[int, int]]] = {}
     for i, (notice, _) in enumerate(notices):
         for offset, piece in seeds(notice):
@@ -71,25 +71,53 @@ def notice_search(notices: tuple[tuple[str, str], ...]):
     for piece, places in found.items():
         automaton.add_word(piece, (len(piece), places))
     automaton.make_automaton()
-    patterns = [regex.compile(rf"(?b)\b(?:{regex.escape(notice, literal_spaces=True)}){{e<={allowed_edits(notice)}}}\b") for notice, _ in notices]
+    pattern = lambda notice: rf"\b(?:{regex.escape(notice, literal_spaces=True)}){{e<={allowed_edits(notice)}}}\b"
+    patterns = [(regex.compile(pattern(notice)), regex.compile("(?b)" + pattern(notice))) for notice, _ in notices]
     return automaton, patterns
 
 
+def word_end(words: str, place: int) -> int:
+    """Where the word that reaches `place` ends."""
+    blank = words.find(" ", place)
+    return blank if blank >= 0 else len(words)
+
+
+def altered_places(words: str, notice: str, patterns: tuple[regex.Pattern, regex.Pattern], begin: int, end: int) -> Iterator[regex.Match]:
+    """Each match in a range, put where it needs the fewest edits nearby, so that long ranges are read once."""
+    following, best = patterns
+    while found := following.search(words, begin, end):
+        reach = word_end(words, found.start() + len(notice) + 2 * allowed_edits(notice))
+        found = best.search(words, found.start(), reach) or found
+        yield found
+        begin = found.end()
+
+
+def blanks_before(words: str, places: list[int]) -> list[int]:
+    """How many blanks stand before each place, counted in one pass."""
+    before, last, n = {}, 0, 0
+    for place in sorted(set(places)):
+        n += words.count(" ", last, place)
+        before[place], last = n, place
+    return [before[place] for place in places]
+
+
 def find_phrases(words: str, phrases: Sequence[tuple[str, str]] = PHRASES) -> list[tuple[str, int]]:
     """(label, first word) of every place where a phrase's words stand in a row; `words` are joined by blanks."""
     framed, places = f" {words} ", []
     for phrase, label in phrases:
-        at = framed.find(f" {phrase} ")
+        found, at = [], framed.find(f" {phrase} ")
         while at >= 0:
-            places.append((label, framed.count(" ", 0, at)))
+            found.append(at)
             at = framed.find(f" {phrase} ", at + 1)
+        places += [(label, word) for word in blanks_before(framed, found)]
     return places
 
 
 def find_notices(words: str, notices: tuple[tuple[str, str], ...] = NOTICES) -> list[tuple[str, int, int, int, int]]:
     """(label, start, end, edits, notice length) of every notice that stands in `words` with few edits.
 
-    Exact seeds name the candidate places; overlapping places of one notice are searched once.
+    Exact seeds name the candidate places, which reach to the end of a word; overlapping places of one notice
+    are searched once.
     """
     automaton, patterns = notice_search(notices)
     places: dict[int, list[tuple[int, int]]] = {}
@@ -98,15 +126,14 @@ def find_notices(words: str, notices: tuple[tuple[str, str], ...] = NOTICES) ->
             size, slack = len(notices[i][0]), allowed_edits(notices[i][0])
             begin = last + 1 - length - offset - slack
             windows = places.setdefault(i, [])
-            if windows and begin <= windows[-1][1]:
-                windows[-1] = (min(windows[-1][0], max(0, begin)), max(windows[-1][1], begin + size + 2 * slack))
-            else:
-                windows.append((max(0, begin), begin + size + 2 * slack))
+            first, reached = windows.pop() if windows and begin <= windows[-1][1] else (begin, 0)
+            end = begin + size + 2 * slack
+            windows.append((max(0, min(first, begin)), word_end(words, end) if end > reached else reached))
     return [
         (notices[i][1], m.start(), m.end(), sum(m.fuzzy_counts), len(notices[i][0]))
         for i, windows in places.items()
         for begin, end in windows
-        for m in patterns[i].finditer(words, begin, min(end, len(words)))
+        for m in altered_places(words, notices[i][0], patterns[i], begin, end)
     ]
 
 
@@ -126,9 +153,10 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
                 tokens = normal_words(text)
                 words = b" ".join(tokens).decode("utf-8", "replace")
                 exact = [{"label": label, "word": word} for label, word in find_phrases(words, phrases)]
+                altered = find_notices(words, notices)
                 near = [
-                    {"label": label, "word": words.count(" ", 0, start), "text": words[start:end], "edits": edits, "likeness": 1 - edits / size}
-                    for label, start, end, edits, size in find_notices(words, notices)
+                    {"label": label, "word": word, "text": words[start:end], "edits": edits, "likeness": 1 - edits / size}
+                    for (label, start, end, edits, size), word in zip(altered, blanks_before(words, [start for _, start, *_ in altered]))
                 ]
                 rows.append((doc_id, len(tokens), exact, near))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "places", "notices"])

@@ -41,6 +41,17 @@ def test_licence_phrases_and_altered_notices(spark):
     assert [(n["label"], n["word"]) for n in rows[5]["notices"]] == [("mpl", 30000)]
 
 
+def test_long_texts_full_of_licences(spark):
+    texts = ["cc by " * 400_000, "licensed under cc by nd " * 3000, "gnu lesser general public licensesxy", "released under the mit licence and released under the mit license"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts + texts[:1])], "doc_id long, text string, n_words int")
+    rows = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
+    assert [p["word"] for p in rows[0]["places"]] == [p["word"] for p in rows[4]["places"]] == list(range(0, 800_000, 2))
+    assert [n["word"] for n in rows[1]["notices"] if n["label"] == "cc-by-nc"] == list(range(0, 15_000, 5))
+    assert rows[2]["notices"] == []  # three edits, and two are allowed
+    assert [(n["word"], n["edits"]) for n in rows[3]["notices"]] == [(0, 1), (6, 0)]
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_repeated_strings_match_brute_force(spark):
     rng = random.Random(6)
     letters = lambda n: "".join(rng.choices("abcdefgh é", k=n))
