@@ -122,18 +122,15 @@ class PassageAttention:
         return self._forward((np.concatenate(documents) - self.mean) / self.scale, starts)["score"]
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_passages: int = 32) -> PassageAttention:
-    """Fit on at most `max_documents` labelled documents and `max_passages` evenly spaced passages of each.
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> PassageAttention:
+    """Fit on every passage of at most `max_documents` labelled documents, picked by a hash of their id.
 
-    `labels` has doc_id and quality (0 or 1). Both bounds hold for training alone; scoring
-    reads every passage. Without any labelled document all texts score alike.
+    `labels` has doc_id and quality (0 or 1). Without any labelled document all texts score alike.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            encoded = [encode_passages(t) for t in batch["text"]]
-            kept = [e[np.unique(np.linspace(0, len(e) - 1, max_passages).round().astype(int))] for e in encoded]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "features": [k.tobytes() for k in kept]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "features": [encode_passages(t).tobytes() for t in batch["text"]]})
 
     sample = labelled_sample(docs, labels, "quality", max_documents)
     rows = sample.mapInPandas(encode, "doc_id long, label int, features binary").toPandas().sort_values(["doc_id", "label"])
