@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
 THRESHOLD = 0.3
-COMMON = 16  # terms of at least one in sixteen examples are kept as dense rows
+COMMON = 32  # terms of at least one in 32 examples are kept as dense rows
 BLOCK = 1024  # neighbouring examples that share one largest weight for each term
 MIN_EVIDENCE = 24.0  # likelihood ratio (G-test) of terms named as telling, about one in a million by chance
 
@@ -45,6 +46,14 @@ def term_evidence(sample: DataFrame) -> DataFrame:
     return counts.select("term", F.when(hits > n * max(0.5, share), evidence).otherwise(0.0).alias("evidence"))
 
 
+def known_counts(words: list[bytes], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the distinct known words and how often each occurs."""
+    counts = Counter(words)
+    found = np.fromiter(map(numbers.get, counts, repeat(-1)), np.int64, len(counts))
+    known = found >= 0
+    return found[known], np.fromiter(counts.values(), np.int64, len(counts))[known]
+
+
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All positions from each start up to its end, one range after the other."""
     sizes = ends - starts
@@ -78,7 +87,7 @@ class NearestExamples:
 
         term, weight, example = term[~dense], weight[~dense], np.argsort(order)[example[~dense]]
         by = np.lexsort((example, term))
-        self.example, self.weight = example[by].astype(np.int32), weight[by]
+        self.example, self.weight = example[by], weight[by]
         part = term[by] * self.n_blocks + self.example // block
         first = np.flatnonzero(np.diff(part, prepend=-1))
         self.part_start = np.append(first, len(part))
@@ -162,8 +171,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     numbers = spark.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
 
     def count_terms(texts: pd.Series) -> list[tuple[np.ndarray, np.ndarray]]:
-        known = numbers.value
-        return [np.unique(np.array([known[w] for w in normal_words(text) if w in known], np.int64), return_counts=True) for text in texts]
+        return [known_counts(normal_words(text), numbers.value) for text in texts]
 
     def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros(len(numbers.value), np.int64)
