@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegraph.llm.samples import free_worker
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -131,6 +132,7 @@ def ordinary_words(texts: DataFrame) -> frozenset[str]:
     """Words that `texts` (text) write in lower case at least as often as with a capital inside a sentence."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         codes = TokenCodes()
         for batch in batches:
             uses: Counter[str] = Counter()
@@ -185,6 +187,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(WindowFilter([r["window"] for r in listed.select("window").distinct().collect()])) if few else None
 
     def document_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         codes = TokenCodes(ordinary.value)
         for batch in batches:
             rows = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -57,5 +58,12 @@ def kept_in_worker(make: Callable, *arguments):
 
 
 def free_worker() -> None:
-    """Drop what tasks of another kind kept in this Python worker, before a task that needs the memory."""
+    """Drop what tasks of another kind kept in this Python worker, before a task that needs the memory.
+
+    Allocators keep freed memory for later use, over 100 MB after large batches of texts, so they are told to return it.
+    """
     _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.llm.components import connected_components
+from lakegraph.llm.samples import free_worker
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
@@ -49,6 +50,7 @@ def fingerprint_column(text: Column | str, words: int = 3) -> Column:
 
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_worker()
         for texts in batches:
             yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
