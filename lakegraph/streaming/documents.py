@@ -6,8 +6,8 @@ deliveries and the set of distinct content fingerprints. Each micro-batch then:
 
 * appends the changed paths to the documents table (a change log, see state.py);
 * chunks only pages whose current fingerprint has no chunks yet, so a byte-identical
-  re-delivery does no work; chunks are keyed by (source_path, fingerprint), and readers keep
-  only the current fingerprint's chunks, so stale chunks of replaced versions drop out.
+  re-delivery does no work; their chunks replace those of the version before in a stored
+  table, together with the links to their document and to the next chunk.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakegraph.functions.text import document_type
 from lakegraph.operators.documents import chunk_text, html_text
-from lakegraph.session import scratch_path
+from lakegraph.operators.stored import StoredTable
+from lakegraph.session import materialize, scratch_path
 from lakegraph.streaming.state import read_latest, table_exists, write_batch
 
 DOC_COLUMNS = ["source_path", "file_id", "filename", "document_type", "char_count", "deliveries", "versions"]
@@ -62,21 +63,28 @@ def start_page_refresh(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(source)
-    docs_table, chunks_table = f"{target}/documents", f"{target}/chunks"
+    stored = stored_chunks(spark, target)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, docs_table, batch_id)
-        todo = batch.select("source_path", "file_id", "fingerprint")
-        if table_exists(spark, chunks_table):
-            done = spark.read.parquet(chunks_table).select("source_path", "fingerprint").distinct()
-            todo = todo.join(done, ["source_path", "fingerprint"], "left_anti")
-        content = spark.read.parquet(source).select("file_id", "content").join(todo, "file_id", "left_semi")
-        texts = todo.join(content, "file_id").select(
+        write_batch(batch, f"{target}/documents", batch_id)
+        changed = batch.select("source_path", "file_id", "fingerprint")
+        if stored.exists():
+            changed = changed.join(stored.read().select("source_path", "fingerprint").distinct(), ["source_path", "fingerprint"], "left_anti")
+        changed = materialize(changed, "changed-pages")
+        if changed.isEmpty():
+            return
+        texts = spark.read.parquet(source).select("file_id", "content").join(changed, "file_id").select(
             "source_path", "fingerprint", F.col("file_id").alias("doc_key"), html_text("content").alias("text")
         )
+        texts = materialize(texts, "page-texts")
         chunks = chunk_text(texts, "doc_key", "text", chunk_size, chunk_overlap)
         keyed = texts.select("doc_key", "source_path", "fingerprint").join(chunks, "doc_key")
-        write_batch(keyed, chunks_table, batch_id)
+        if stored.exists():
+            # After a failure between these two steps, the replayed batch finds no chunks of these pages and makes them again.
+            stored.delete(changed, "source_path")
+            stored.merge(keyed)
+        else:
+            stored.replace(keyed)
 
     writer = _page_versions(pages).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(refresh).trigger(availableNow=True).start()
@@ -93,13 +101,21 @@ def current_documents(spark: SparkSession, target: str) -> DataFrame:
     return read_latest(spark, docs, "source_path", ["arrived_at", "file_id", "deliveries"])
 
 
+def stored_chunks(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/chunks", ("source_path", "index"), "source_path")
+
+
 def current_chunks(spark: SparkSession, target: str) -> DataFrame:
-    """Chunks of each page's current version only."""
-    docs = current_documents(spark, target).select("source_path", "fingerprint")
-    chunks = spark.read.parquet(f"{target}/chunks").drop("batch", "attempt")
-    # A replayed batch may have written the same chunks twice; keep one per position.
-    current = chunks.join(docs, ["source_path", "fingerprint"], "left_semi")
-    return current.dropDuplicates(["source_path", "fingerprint", "index"])
+    """Chunks of each page's current version."""
+    return stored_chunks(spark, target).read()
+
+
+def current_links(spark: SparkSession, target: str) -> DataFrame:
+    """(source, type, target): each current chunk's FROM_DOCUMENT link to its page and NEXT_CHUNK link to the chunk after it."""
+    chunks = current_chunks(spark, target)
+    pages = chunks.select(F.col("chunk_id").alias("source"), F.lit("FROM_DOCUMENT").alias("type"), F.col("source_path").alias("target"))
+    following = chunks.filter("next_chunk_id is not null")
+    return pages.unionAll(following.select("chunk_id", F.lit("NEXT_CHUNK"), "next_chunk_id"))
 
 
 def refresh_research_documents_stream(spark: SparkSession, base: str) -> DataFrame:

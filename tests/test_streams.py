@@ -51,3 +51,25 @@ def test_page_refresh_chunks_match_batch(spark, odd):
     want_docs = {r.document_id: r.source_path for r in Book(spark, odd).profile_pages.selectExpr("md5(source_path) AS document_id", "source_path").distinct().collect()}
     want = sorted((want_docs[r.document_id], r["index"], r.text) for r in batch_chunks.select("document_id", "index", "text").collect())
     assert got == want
+
+
+def test_page_refresh_replaces_chunks_of_changed_pages_only(spark):
+    from lakegraph.streaming.documents import current_chunks, current_links, start_page_refresh
+
+    work = tempfile.mkdtemp(prefix="pages-test-")
+    schema = "file_id bigint, source_path string, filename string, content string, file_size bigint, arrived_at timestamp"
+
+    def deliver(part, *pages):
+        rows = [(i, path, path, f"<p>{text}</p>", 0, _t(i)) for i, path, text in pages]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work}/landed/part{part}")
+        start_page_refresh(spark, f"{work}/landed/*", work, f"{work}/ckpt", chunk_size=10, chunk_overlap=2).awaitTermination()
+        return sorted((r.source_path, r["index"], r.doc_key, r.text) for r in current_chunks(spark, work).collect())
+
+    assert deliver(1, (1, "a", "first text of a"), (2, "b", "short")) == [("a", 0, 1, "first text"), ("a", 1, 1, "xt of a"), ("b", 0, 2, "short")]
+    # A shorter version of one page, and the other page again, byte for byte.
+    assert deliver(2, (3, "a", "second"), (4, "b", "short")) == [("a", 0, 3, "second"), ("b", 0, 2, "short")]
+    # A page without text has no chunks; a new page has two.
+    assert deliver(3, (5, "a", ""), (6, "c", "twelve signs")) == [("b", 0, 2, "short"), ("c", 0, 6, "twelve sig"), ("c", 1, 6, "igns")]
+    assert {tuple(r) for r in current_links(spark, work).collect()} == {
+        ("2:0", "FROM_DOCUMENT", "b"), ("6:0", "FROM_DOCUMENT", "c"), ("6:1", "FROM_DOCUMENT", "c"), ("6:0", "NEXT_CHUNK", "6:1"),
+    }
