@@ -33,7 +33,7 @@ class Tokens:
     row. New words are encoded many at a time, with a mark between them whose id shows where each ends.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,6 +41,7 @@ class Tokens:
         self.plain.normalizer = None
         self.mark = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids[0]
         self.known: dict[bytes, bytes] = {}
+        self.max_words = max_words
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text and its end mark."""
@@ -57,7 +58,7 @@ class Tokens:
             known[word] = np.array(found.ids, "<u4").tobytes()
         end = np.array([END_ID], "<u4").tobytes()
         ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
-        for word in new[max(0, len(new) - max(0, len(known) - MAX_WORDS)) :]:
+        for word in new[max(0, len(new) - max(0, len(known) - self.max_words)) :]:
             del known[word]
         return ids
 
@@ -79,11 +80,11 @@ def normal_text(text: str | None) -> bytes:
     return data if b"<|" in data else data.lower()
 
 
-def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, max_words: int = MAX_WORDS) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids) for each piece of at most `capacity` tokens of `docs` (doc_id, text)."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = kept_in_worker(Tokens, tokenizer)
+        tokens = kept_in_worker(Tokens, tokenizer, max_words)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
@@ -169,17 +170,19 @@ def assign(lengths: list[int], patterns: list[tuple[float, dict[int, int]]], sha
     return sequences
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, max_words: int = MAX_WORDS) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids, sequence_id, offset): every token of `docs` in exactly one piece.
 
     Only documents of more than `capacity` tokens are cut. The histogram of all piece lengths, in
     classes of 32 tokens, gives one linear program whose patterns every task then applies to its own pieces,
     a few thousand at a time, so no piece is shuffled. Sequence ids are unique, not consecutive.
 
+    Each Python worker remembers the ids of up to `max_words` words; fewer take less memory and more time.
+
     A null or empty text is one piece with the end mark; repeated rows are packed like others;
     an empty table gives no rows.
     """
-    pieces = materialize(tokenize(docs, tokenizer, capacity), "token-pieces")
+    pieces = materialize(tokenize(docs, tokenizer, capacity, max_words), "token-pieces")
     sizes = pieces.groupBy((F.ceil(F.col("length") / STEP) * STEP).alias("size")).count().collect()
     total = sum(r["count"] for r in sizes)
     patterns = cutting_patterns({int(r["size"]): r["count"] for r in sizes}, capacity)
