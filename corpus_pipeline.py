@@ -17,6 +17,8 @@ from lakegraph.llm.simhash import near_duplicates
 from lakegraph.session import materialize
 from lakegraph.sources.raw import read_raw_table
 
+KNOWN_WORDS = 150_000  # that packing remembers; few, as executors still hold what the stages before it used
+
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
@@ -59,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Pack the remaining documents into sequences of 2,048 tokens."""
-    return pack_documents(docs, word_tokenizer())
+    return pack_documents(docs, word_tokenizer(), max_words=KNOWN_WORDS)
 
 
 STAGES = [
