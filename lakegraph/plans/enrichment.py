@@ -16,12 +16,13 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakegraph.functions.casts import full_name
 from lakegraph.functions.text import document_type
-from lakegraph.operators.documents import current_files, html_text, html_title
+from lakegraph.operators.documents import current_files, html_text, html_title, named_investors
 from lakegraph.operators.graph import write_tables
-from lakegraph.plans.interests import interests, phrase_counts, vocabulary
-from lakegraph.plans.profiles import profile_facts
-from lakegraph.session import scratch_path
+from lakegraph.plans.interests import phrase_counts, stated_interests, vocabulary
+from lakegraph.plans.profiles import stated_facts
+from lakegraph.session import materialize, scratch_path
 from lakegraph.sources.book import Book
 
 # Edge types the graph already allows, with their endpoints.
@@ -78,68 +79,67 @@ def _first_values(df: DataFrame, keys: list[str], value: Column, n: int = EXAMPL
 # Instance-level findings
 
 
-def findings(b: Book) -> DataFrame:
-    """Every stated fact as one typed instance row.
+def stated_findings(b: Book) -> DataFrame:
+    """Every fact that profiles state about a name which investors have, as one typed row.
 
     kind is 'edge' (INTERESTED_IN, HAS_GOAL, WORKS_AT) or 'attribute' (a Customer
-    property). Columns: kind, name, source_label, source_key, target_label, target_key,
+    property). Columns: kind, name, source_label, person, target_label, target_key,
     value, support (pages backing it), evidence (their source paths, sorted).
     """
-    facts = profile_facts(b)
-    inter = interests(b).select(
+    facts = materialize(stated_facts(b).join(named_investors(b.investors), "person", "left_semi"), "stated-facts")
+    inter = stated_interests(b).join(facts, "person", "left_semi").select(
         F.lit("edge").alias("kind"),
         F.lit("INTERESTED_IN").alias("name"),
-        F.lit("Customer").alias("source_label"),
-        F.col("customer_id").alias("source_key"),
         F.lit("InvestmentTheme").alias("target_label"),
         F.col("theme").alias("target_key"),
         F.col("mentions").cast("string").alias("value"),
         F.size("sources").alias("support"),
         F.col("sources").alias("evidence"),
+        "person",
     )
-    goals = facts.filter(F.col("goal_age").isNotNull() & F.col("goal_amount").isNotNull()).select(
-        "customer_id",
-        "source_path",
-        F.concat(F.lit("retire at "), F.col("goal_age").cast("string"), F.lit(" with "), F.col("goal_amount").cast("bigint").cast("string")).alias("goal"),
+    goal = F.concat(F.lit("retire at "), F.col("goal_age").cast("string"), F.lit(" with "), F.col("goal_amount").cast("bigint").cast("string"))
+    none = F.lit(None).cast("string")
+    goals = facts.select("person", "source_path", F.lit("edge").alias("kind"), F.lit("HAS_GOAL").alias("name"), F.lit("FinancialGoal").alias("target_label"), goal.alias("target_key"), goal.alias("value"))
+    companies = b.companies.select(F.lit("Company").alias("target_label"), F.col("company_id").alias("target_key"), F.col("name").alias("value"))
+    works = facts.select("person", "source_path", F.lit("edge").alias("kind"), F.lit("WORKS_AT").alias("name"), F.col("employer").alias("value")).join(companies, "value")
+    properties = {
+        "occupation": F.col("occupation"),
+        "stated_annual_income": F.col("stated_income").cast("bigint").cast("string"),
+        "retirement_age": F.col("goal_age").cast("string"),
+        "employer_name": F.col("employer"),
+    }
+    attributes = facts.select("person", "source_path", F.explode(F.array(*[F.struct(F.lit(n).alias("name"), v.alias("value")) for n, v in properties.items()])).alias("p"))
+    attributes = attributes.select("person", "source_path", F.lit("attribute").alias("kind"), "p.name", none.alias("target_label"), none.alias("target_key"), "p.value")
+    stated = goals.unionByName(works).unionByName(attributes).filter(F.col("value").isNotNull())
+    grouped = stated.groupBy("kind", "name", "person", "target_label", "target_key", "value").agg(
+        F.count_distinct("source_path").alias("support"), F.sort_array(F.collect_set("source_path")).alias("evidence")
     )
-    companies = b.companies.select("company_id", F.col("name").alias("employer"))
-    employers = facts.filter(F.col("employer").isNotNull()).join(companies, "employer", "left")
-    attrs = [
-        facts.filter(F.col(c).isNotNull()).select(
-            "customer_id", "source_path", F.lit(prop).alias("name"), F.col(c).cast(cast).cast("string").alias("value")
-        )
-        for c, prop, cast in [
-            ("occupation", "occupation", "string"),
-            ("stated_income", "stated_annual_income", "bigint"),
-            ("goal_age", "retirement_age", "int"),
-            ("employer", "employer_name", "string"),
-        ]
-    ]
-    attr_rows = attrs[0]
-    for a in attrs[1:]:
-        attr_rows = attr_rows.unionByName(a)
-
-    def grouped(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.count_distinct("source_path").alias("support"), F.sort_array(F.collect_set("source_path")).alias("evidence")
-        )
+    found = inter.unionByName(grouped).withColumn("source_label", F.lit("Customer"))
+    return materialize(found, "stated-findings")
 
-    goal_rows = grouped(goals, ["customer_id", "goal"]).select(
-        F.lit("edge").alias("kind"), F.lit("HAS_GOAL").alias("name"), F.lit("Customer").alias("source_label"),
-        F.col("customer_id").alias("source_key"), F.lit("FinancialGoal").alias("target_label"),
-        F.col("goal").alias("target_key"), F.col("goal").alias("value"), "support", "evidence",
-    )
-    works = grouped(employers.filter(F.col("company_id").isNotNull()), ["customer_id", "company_id", "employer"]).select(
-        F.lit("edge").alias("kind"), F.lit("WORKS_AT").alias("name"), F.lit("Customer").alias("source_label"),
-        F.col("customer_id").alias("source_key"), F.lit("Company").alias("target_label"),
-        F.col("company_id").alias("target_key"), F.col("employer").alias("value"), "support", "evidence",
+
+def _investor_counts(b: Book) -> DataFrame:
+    """(person, investors): how many investors have each name."""
+    return named_investors(b.investors).groupBy("person").agg(F.count(F.lit(1)).alias("investors"))
+
+
+def _pages(found: DataFrame, key: str) -> DataFrame:
+    """(key, pages): distinct pages that back the findings of each group."""
+    return found.select(key, F.explode("evidence").alias("page")).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("pages"))
+
+
+def suggestions(b: Book, found: DataFrame) -> DataFrame:
+    """The findings about a name for each investor who has it, but for incomes that the table holds already."""
+    inv = b.investors.select(full_name().alias("person"), F.col("customer_id").alias("source_key"), F.col("annual_income").cast("string").alias("_income"))
+    same_income = (F.col("name") == "stated_annual_income") & (
+        F.col("_income").try_cast("decimal(24,2)") == F.col("value").try_cast("decimal(24,2)")
     )
-    attr_out = grouped(attr_rows, ["customer_id", "name", "value"]).select(
-        F.lit("attribute").alias("kind"), "name", F.lit("Customer").alias("source_label"),
-        F.col("customer_id").alias("source_key"), F.lit(None).cast("string").alias("target_label"),
-        F.lit(None).cast("string").alias("target_key"), "value", "support", "evidence",
+    f = found.join(inv, "person").filter(~F.coalesce(same_income, F.lit(False)))
+    sid = F.md5(F.concat_ws("|", "kind", "name", "source_key", F.coalesce("target_key", F.lit("")), F.coalesce("value", F.lit(""))))
+    return f.select(
+        sid.alias("suggestion_id"), "source_key", "kind", "name", "source_label", "target_label", "target_key", "value",
+        "support", "evidence", confidence(F.col("support")).alias("confidence"),
     )
-    return inter.unionByName(goal_rows).unionByName(works).unionByName(attr_out)
 
 
 def run_gap_analysis(spark: SparkSession, base: str) -> DataFrame:
@@ -149,28 +149,21 @@ def run_gap_analysis(spark: SparkSession, base: str) -> DataFrame:
     one; edges are suggested for every stated fact. Each row gets a deterministic id.
     """
     b = Book(spark, base)
-    f = findings(b)
-    inv = b.investors.select(
-        F.col("customer_id").alias("source_key"), F.col("annual_income").cast("string").alias("_income")
-    )
-    same_income = (F.col("name") == "stated_annual_income") & (
-        F.col("_income").try_cast("decimal(24,2)") == F.col("value").try_cast("decimal(24,2)")
-    )
-    f = f.join(inv, "source_key", "left").filter(~F.coalesce(same_income, F.lit(False))).drop("_income")
-    sid = F.md5(F.concat_ws("|", "kind", "name", "source_key", F.coalesce("target_key", F.lit("")), F.coalesce("value", F.lit(""))))
-    return f.select(sid.alias("suggestion_id"), "*", confidence(F.col("support")).alias("confidence"))
+    return suggestions(b, stated_findings(b))
 
 
 def suggest_relationships(spark: SparkSession, base: str) -> DataFrame:
     """Proposed edge types with endpoints, instance counts and example instances."""
-    f = findings(Book(spark, base)).filter(F.col("kind") == "edge")
-    ex = _first_values(f, ["name"], F.concat_ws(" -> ", "source_key", "target_key"))
-    agg = f.groupBy("name", "source_label", "target_label").agg(
-        F.count(F.lit(1)).alias("instances"),
-        F.count_distinct("source_key").alias("sources"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("evidence")))).alias("pages"),
+    b = Book(spark, base)
+    f = stated_findings(b).filter(F.col("kind") == "edge")
+    # The first examples of a group can only come from the first investors of each name.
+    first = _first_values(named_investors(b.investors), ["person"], F.col("customer_id")).select("person", F.explode("examples").alias("source_key"))
+    ex = _first_values(f.join(first, "person"), ["name"], F.concat_ws(" -> ", "source_key", "target_key"))
+    per_name = f.groupBy("name", "source_label", "target_label", "person").agg(F.count(F.lit(1)).alias("facts")).join(_investor_counts(b), "person")
+    agg = per_name.groupBy("name", "source_label", "target_label").agg(
+        F.sum(F.col("facts") * F.col("investors")).alias("instances"), F.sum("investors").alias("sources")
     )
-    return agg.join(ex, "name", "left").select(
+    return agg.join(_pages(f, "name"), "name").join(ex, "name", "left").select(
         F.col("name").alias("relationship_type"), "source_label", "target_label", "instances", "sources",
         F.col("examples").alias("example_instances"), confidence(F.col("pages")).alias("confidence"),
         F.concat(F.col("pages").cast("string"), F.lit(" profile pages state it")).alias("source_evidence"),
@@ -179,12 +172,9 @@ def suggest_relationships(spark: SparkSession, base: str) -> DataFrame:
 
 def suggest_entities(spark: SparkSession, base: str) -> DataFrame:
     """Proposed node labels (InvestmentTheme, FinancialGoal) with key, properties and examples."""
-    f = findings(Book(spark, base)).filter(F.col("target_label").isin("InvestmentTheme", "FinancialGoal"))
+    f = stated_findings(Book(spark, base)).filter(F.col("target_label").isin("InvestmentTheme", "FinancialGoal"))
     ex = _first_values(f, ["target_label"], F.col("target_key"))
-    agg = f.groupBy("target_label").agg(
-        F.count_distinct("target_key").alias("distinct_values"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("evidence")))).alias("pages"),
-    )
+    agg = f.groupBy("target_label").agg(F.count_distinct("target_key").alias("distinct_values")).join(_pages(f, "target_label"), "target_label")
     props = F.when(
         F.col("target_label") == "InvestmentTheme",
         F.array(F.struct(F.lit("name").alias("name"), F.lit("string").alias("property_type"), F.lit(True).alias("required"))),
@@ -209,14 +199,12 @@ def suggest_entities(spark: SparkSession, base: str) -> DataFrame:
 
 def suggest_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Proposed Customer properties with a type inferred from all stated values and examples."""
-    f = findings(Book(spark, base)).filter(F.col("kind") == "attribute")
+    b = Book(spark, base)
+    f = stated_findings(b).filter(F.col("kind") == "attribute")
     ex = _first_values(f, ["name"], F.col("value"))
-    agg = f.groupBy("name").agg(
-        infer_type(F.col("value")).alias("property_type"),
-        F.count_distinct("source_key").alias("customers"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("evidence")))).alias("pages"),
-    )
-    return agg.join(ex, "name", "left").select(
+    types = f.groupBy("name").agg(infer_type(F.col("value")).alias("property_type"))
+    customers = f.select("name", "person").distinct().join(_investor_counts(b), "person").groupBy("name").agg(F.sum("investors").alias("customers"))
+    return types.join(customers, "name").join(_pages(f, "name"), "name").join(ex, "name", "left").select(
         F.lit("Customer").alias("target_label"), F.col("name").alias("property_name"), "property_type",
         F.col("examples").alias("example_values"), "customers", confidence(F.col("pages")).alias("confidence"),
         F.concat(F.col("pages").cast("string"), F.lit(" profile pages")).alias("source_evidence"),
@@ -277,13 +265,14 @@ def apply_approved_enrichment(
     b = Book(spark, base)
     target = target or scratch_path(spark, "enrichment")
     ranks = {"low": 1, "medium": 2, "high": 3}
-    s = run_gap_analysis(spark, base)
+    found = stated_findings(b)
+    s = suggestions(b, found)
     level = F.when(F.col("confidence") == "high", 3).when(F.col("confidence") == "medium", 2).otherwise(1)
     checked = ontology_check(
-        s.filter(F.col("kind") == "edge").select(F.col("name").alias("relationship_type"), "source_label", "target_label"),
+        found.filter(F.col("kind") == "edge").select(F.col("name").alias("relationship_type"), "source_label", "target_label"),
         ontology(spark),
     ).select(F.col("relationship_type").alias("name"), F.col("status").alias("ontology_status"))
-    s = s.join(checked, "name", "left")
+    s = s.join(materialize(checked, "checked-types"), "name", "left")
     type_ok = (F.col("kind") == "attribute") | (F.col("ontology_status") == "approved") | F.col("name").isin(*allow_new_types)
     conf_ok = level >= F.lit(ranks[min_confidence])
     decided = s.withColumn(
@@ -294,7 +283,6 @@ def apply_approved_enrichment(
         .when(~conf_ok, F.concat(F.lit("confidence "), F.col("confidence")))
         .otherwise(F.concat(F.lit("edge type "), F.coalesce("ontology_status", F.lit("unknown")))),
     )
-    decided = decided.checkpoint(eager=True)
     ok = decided.filter(F.col("decision") == "applied")
     edges = ok.filter(F.col("kind") == "edge").select(
         F.col("source_key").alias("src"), F.col("target_key").alias("dst"), F.col("name").alias("type"), "suggestion_id"
