@@ -46,3 +46,9 @@ def test_suggested_attributes_count_every_namesake(spark, base):
         ("retirement_age", "int", NAMESAKES, "2 profile pages"), ("employer_name", "string", NAMESAKES, "2 profile pages"),
     }
     assert rows["occupation"].example_values == ["baker", "pilot"]
+
+
+def test_suggested_relationships_count_every_namesake(spark, base):
+    rows = {r.relationship_type: r for r in enrichment.suggest_relationships(spark, base).collect()}
+    assert {(n, r.instances, r.sources) for n, r in rows.items()} == {(n, NAMESAKES, NAMESAKES) for n in ("INTERESTED_IN", "HAS_GOAL", "WORKS_AT")}
+    assert rows["WORKS_AT"].example_instances == ["C000 -> CO1", "C001 -> CO1", "C002 -> CO1"]
