@@ -52,3 +52,9 @@ def test_suggested_relationships_count_every_namesake(spark, base):
     rows = {r.relationship_type: r for r in enrichment.suggest_relationships(spark, base).collect()}
     assert {(n, r.instances, r.sources) for n, r in rows.items()} == {(n, NAMESAKES, NAMESAKES) for n in ("INTERESTED_IN", "HAS_GOAL", "WORKS_AT")}
     assert rows["WORKS_AT"].example_instances == ["C000 -> CO1", "C001 -> CO1", "C002 -> CO1"]
+
+
+def test_gap_analysis_suggests_each_finding_to_each_namesake(spark, base):
+    rows = enrichment.run_gap_analysis(spark, base).collect()
+    assert len({r.suggestion_id for r in rows}) == len(rows) == 8 * NAMESAKES - 1
+    assert "C000" not in {r.source_key for r in rows if r.name == "stated_annual_income"}
