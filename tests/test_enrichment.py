@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from lakegraph.plans import enrichment
+from lakegraph.plans import enrichment, interests
 from lakegraph.sources.book import Book
 
 NAMESAKES = 40
@@ -58,3 +58,8 @@ def test_gap_analysis_suggests_each_finding_to_each_namesake(spark, base):
     rows = enrichment.run_gap_analysis(spark, base).collect()
     assert len({r.suggestion_id for r in rows}) == len(rows) == 8 * NAMESAKES - 1
     assert "C000" not in {r.source_key for r in rows if r.name == "stated_annual_income"}
+
+
+def test_most_similar_investors_among_namesakes(spark, base):
+    rows = interests.interest_similarity(spark, base, 3).collect()
+    assert [(r.customer_1, r.customer_2, r.shared_interests, r.jaccard) for r in rows] == [("C000", f"C00{i}", ["Energy"], 1.0) for i in (1, 2, 3)]
