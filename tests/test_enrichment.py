@@ -63,3 +63,12 @@ def test_gap_analysis_suggests_each_finding_to_each_namesake(spark, base):
 def test_most_similar_investors_among_namesakes(spark, base):
     rows = interests.interest_similarity(spark, base, 3).collect()
     assert [(r.customer_1, r.customer_2, r.shared_interests, r.jaccard) for r in rows] == [("C000", f"C00{i}", ["Energy"], 1.0) for i in (1, 2, 3)]
+
+
+def test_applied_suggestions_are_written_for_each_namesake(spark, base, tmp_path):
+    rows = enrichment.apply_approved_enrichment(spark, base, target=str(tmp_path / "graph")).collect()
+    applied = [r for r in rows if r.decision == "applied"]
+    assert len(rows) == 8 * NAMESAKES - 1
+    written = {n: spark.read.parquet(str(tmp_path / "graph" / n)).count() for n in ("edges", "nodes", "customer_properties")}
+    assert written == {"edges": 2 * NAMESAKES, "nodes": 2, "customer_properties": 3 * NAMESAKES - 1}
+    assert len(applied) == written["edges"] + written["customer_properties"]
