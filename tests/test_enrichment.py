@@ -72,3 +72,8 @@ def test_applied_suggestions_are_written_for_each_namesake(spark, base, tmp_path
     written = {n: spark.read.parquet(str(tmp_path / "graph" / n)).count() for n in ("edges", "nodes", "customer_properties")}
     assert written == {"edges": 2 * NAMESAKES, "nodes": 2, "customer_properties": 3 * NAMESAKES - 1}
     assert len(applied) == written["edges"] + written["customer_properties"]
+
+
+def test_suggested_entities(spark, base):
+    rows = {r.label: (r.distinct_values, r.example_values, r.source_evidence) for r in enrichment.suggest_entities(spark, base).collect()}
+    assert rows == {"InvestmentTheme": (1, ["Energy"], "2 profile pages"), "FinancialGoal": (1, ["retire at 60 with 500000"], "2 profile pages")}
