@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,19 +83,20 @@ def normal_text(text: str | None) -> bytes:
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, max_words: int = MAX_WORDS) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids) for each piece of at most `capacity` tokens of `docs` (doc_id, text)."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = kept_in_worker(Tokens, tokenizer, max_words)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
                 rows = [
                     (doc_id, start, min(capacity, len(ids) // 4 - start), len(ids) // 4, ids[4 * start : 4 * (start + capacity)])
-                    for doc_id, ids in zip(part["doc_id"], tokens.encode(part["text"].tolist()))
+                    for doc_id, ids in zip(part["doc_id"].to_pylist(), tokens.encode(part["text"].to_pylist()))
                     for start in range(0, len(ids) // 4, capacity)
                 ]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                columns = [pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(zip(*rows))]
+                yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -187,23 +188,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, ma
     total = sum(r["count"] for r in sizes)
     patterns = cutting_patterns({int(r["size"]): r["count"] for r in sizes}, capacity)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for at in range(0, len(batch), GROUP):
-                group = batch.iloc[at : at + GROUP]
-                lengths = group["length"].tolist()
-                sequences = assign(lengths, patterns, len(group) / total, capacity)
-                ids, offsets = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
+            for at in range(0, batch.num_rows, GROUP):
+                group = batch.slice(at, GROUP)
+                lengths = group["length"].to_pylist()
+                sequences = assign(lengths, patterns, len(lengths) / total, capacity)
+                ids, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
                 for i, places in enumerate(sequences):
                     offset = 0
                     for place in places:
                         ids[place], offsets[place] = first + i, offset
                         offset += lengths[place]
                 first += len(sequences)
-                yield group.assign(sequence_id=ids, offset=offsets)
+                # The token ids pass through as they came, never as Python objects.
+                yield pa.record_batch([*group.columns, pa.array(ids), pa.array(offsets)], [*group.schema.names, "sequence_id", "offset"])
 
-    return pieces.mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")
+    return pieces.mapInArrow(pack, "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")
 
 
 def word_tokenizer(folder: str | None = None) -> str:
