@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
+from lakegraph.operators.documents import named_investors
 from lakegraph.plans import enrichment, interests
 from lakegraph.sources.book import Book
 
@@ -77,3 +79,14 @@ def test_applied_suggestions_are_written_for_each_namesake(spark, base, tmp_path
 def test_suggested_entities(spark, base):
     rows = {r.label: (r.distinct_values, r.example_values, r.source_evidence) for r in enrichment.suggest_entities(spark, base).collect()}
     assert rows == {"InvestmentTheme": (1, ["Energy"], "2 profile pages"), "FinancialGoal": (1, ["retire at 60 with 500000"], "2 profile pages")}
+
+
+def joins_by_name(df) -> set[str]:
+    """The kinds of joins on a person's name in the plan."""
+    return set(re.findall(r"(\w+Join) \[(?:person|extracted_name)#", df._jdf.queryExecution().sparkPlan().toString()))
+
+
+def test_names_of_investors_are_not_broadcast(spark, base):
+    facts = spark.createDataFrame([("Ada Quill",)], "person string")
+    for kind in ("inner", "left_semi"):
+        assert joins_by_name(facts.join(named_investors(Book(spark, base).investors), "person", kind)) == {"SortMergeJoin"}
