@@ -134,7 +134,7 @@ def suggestions(b: Book, found: DataFrame) -> DataFrame:
     same_income = (F.col("name") == "stated_annual_income") & (
         F.col("_income").try_cast("decimal(24,2)") == F.col("value").try_cast("decimal(24,2)")
     )
-    f = found.join(inv, "person").filter(~F.coalesce(same_income, F.lit(False)))
+    f = found.join(inv.hint("merge"), "person").filter(~F.coalesce(same_income, F.lit(False)))
     sid = F.md5(F.concat_ws("|", "kind", "name", "source_key", F.coalesce("target_key", F.lit("")), F.coalesce("value", F.lit(""))))
     return f.select(
         sid.alias("suggestion_id"), "source_key", "kind", "name", "source_label", "target_label", "target_key", "value",

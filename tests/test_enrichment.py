@@ -90,3 +90,7 @@ def test_names_of_investors_are_not_broadcast(spark, base):
     facts = spark.createDataFrame([("Ada Quill",)], "person string")
     for kind in ("inner", "left_semi"):
         assert joins_by_name(facts.join(named_investors(Book(spark, base).investors), "person", kind)) == {"SortMergeJoin"}
+
+
+def test_gap_analysis_does_not_broadcast_investors(spark, base):
+    assert joins_by_name(enrichment.run_gap_analysis(spark, base)) == {"SortMergeJoin"}
