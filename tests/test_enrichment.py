@@ -94,3 +94,7 @@ def test_names_of_investors_are_not_broadcast(spark, base):
 
 def test_gap_analysis_does_not_broadcast_investors(spark, base):
     assert joins_by_name(enrichment.run_gap_analysis(spark, base)) == {"SortMergeJoin"}
+
+
+def test_enrichment_does_not_broadcast_investors(spark, base, tmp_path):
+    assert joins_by_name(enrichment.apply_approved_enrichment(spark, base, target=str(tmp_path / "graph"))) == {"SortMergeJoin"}
