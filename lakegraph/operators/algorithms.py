@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -346,52 +347,45 @@ def single_source_costs(edges: DataFrame, sources: DataFrame, max_rounds: int =
 def k_shortest_paths(edges: DataFrame, pairs: DataFrame, k: int = 3, max_hops: int = 6) -> DataFrame:
     """The k cheapest loop-free routes per (source, target), cost = hop count.
 
-    Partial routes extend one hop per join and are pruned when their length plus the
-    target's remaining distance exceeds max_hops; routes never revisit a node.
+    A partial route is extended only once its length plus the target's remaining distance is the least still open, so a
+    pair is done, with all routes as long as its k-th, before longer ones are looked at. Routes never revisit a node nor
+    exceed max_hops.
     """
     e = _cp(directed_simple(edges).select(F.col("src").alias("node"), F.col("dst").alias("nbr")))
-    targets = pairs.select(F.col("target").alias("id")).distinct()
     # Distance to each target, against edge direction.
-    e_rev = e.select(F.col("nbr").alias("node"), F.col("node").alias("nbr"))
-    to_t = _cp(targets.select(F.col("id").alias("target"), F.col("id").alias("node"), F.lit(0).alias("d")))
-    frontier = to_t
-    all_t = [to_t]
-    seen = to_t.select("target", "node")
+    dist = frontier = _cp(pairs.select("target", F.col("target").alias("node"), F.lit(0).alias("d")).distinct())
     for step in range(1, max_hops + 1):
-        nxt = _cp(
-            frontier.join(e_rev, "node")
-            .select("target", F.col("nbr").alias("node"))
+        frontier = _cp(
+            frontier.join(e.select(F.col("nbr").alias("node"), F.col("node").alias("prev")), "node")
+            .select("target", F.col("prev").alias("node"))
             .distinct()
-            .join(seen, ["target", "node"], "left_anti")
+            .join(dist.select("target", "node"), ["target", "node"], "left_anti")
             .withColumn("d", F.lit(step))
         )
-        all_t.append(nxt)
-        seen = _cp(seen.unionByName(nxt.select("target", "node")))
-        frontier = nxt
-    dist = all_t[0]
-    for t in all_t[1:]:
-        dist = dist.unionByName(t)
+        dist = dist.unionByName(frontier)
     dist = _cp(dist)
-    paths = pairs.select("source", "target", F.col("source").alias("node"), F.array("source").alias("route"))
-    done = []
-    for step in range(1, max_hops + 1):
-        paths = (
-            paths.join(e, "node")
-            .filter(~F.array_contains("route", F.col("nbr")))
-            .select("source", "target", F.col("nbr").alias("node"), F.concat("route", F.array("nbr")).alias("route"))
-            .join(dist, ["target", "node"])
-            .filter(F.lit(step) + F.col("d") <= max_hops)
-            .drop("d")
-        )
-        paths = _cp(paths)
-        hit = paths.filter(F.col("node") == F.col("target")).select(
-            "source", "target", F.lit(step).alias("cost"), "route"
-        )
-        done.append(hit)
-        paths = paths.filter(F.col("node") != F.col("target"))
-    res = done[0]
-    for d in done[1:]:
-        res = res.unionByName(d)
+    start = pairs.select("source", "target", F.col("source").alias("node"), F.array("source").alias("route"))
+    # Partial routes by the least cost they can reach; a route from a node to itself would have no hop.
+    waiting = [_cp(start.filter("source != target").join(dist, ["target", "node"]).withColumnRenamed("d", "least"))]
+    res = waiting[0].filter(F.lit(False)).select("source", "target", F.lit(0).alias("cost"), "route")
+    for cost in range(1, max_hops + 1):
+        full = res.groupBy("source", "target").count().filter(F.col("count") >= k)
+        open_ = _cp(reduce(DataFrame.unionByName, waiting).join(full, ["source", "target"], "left_anti"))
+        waiting, active = [open_.filter(F.col("least") > cost)], open_.filter(F.col("least") == cost)
+        while not active.isEmpty():
+            longer = _cp(
+                active.join(e, "node")
+                .filter(~F.array_contains("route", F.col("nbr")))
+                .select("source", "target", F.col("nbr").alias("node"), F.concat("route", F.array("nbr")).alias("route"))
+                .join(dist, ["target", "node"])
+                .withColumn("least", F.size("route") - 1 + F.col("d"))
+                .filter(F.col("least") <= max_hops)
+                .drop("d")
+            )
+            res = res.unionByName(longer.filter("node = target").select("source", "target", F.col("least").alias("cost"), "route"))
+            onward = longer.filter("node != target")
+            waiting.append(onward.filter(F.col("least") > cost))
+            active = onward.filter(F.col("least") == cost)
     w = Window.partitionBy("source", "target").orderBy("cost", "route")
     return res.withColumn("index", F.row_number().over(w)).filter(F.col("index") <= k).select(
         "source", "target", "index", F.col("cost").cast("double").alias("cost"), "route"

@@ -115,6 +115,36 @@ def test_shortest_paths_and_counts(spark):
     assert got == want
 
 
+def _cheapest_routes(edges, source, target, k, max_hops):
+    done, open_ = [], [(source,)]
+    while open_:
+        route = open_.pop()
+        for a, b in edges:
+            if a == route[-1] and b not in route and len(route) <= max_hops:
+                (done if b == target else open_).append((*route, b))
+    return [(source, target, i, float(len(r) - 1), r) for i, r in enumerate(sorted(done, key=lambda r: (len(r), r))[:k], 1)]
+
+
+def test_k_shortest_paths(spark):
+    ids, edges = _graph(5, m=50)
+    _, e = _frames(spark, ids, edges)
+    pairs = [(ids[0], x) for x in ids[:6]] + [(ids[3], ids[7]), (ids[2], "nobody")]
+    found = A.k_shortest_paths(e, spark.createDataFrame(pairs, "source string, target string"), 3, 5)
+    want = [r for p in pairs for r in _cheapest_routes(_simple(edges), *p, 3, 5)]
+    assert sorted((r[0], r[1], r[2], r[3], tuple(r[4])) for r in found.collect()) == sorted(want) and len(want) > 9
+
+
+def test_k_shortest_paths_leave_longer_routes_alone(spark, monkeypatch):
+    """Three routes of two hops, and 512 of four hops through layers of eight nodes."""
+    layers = [["s"], *[[f"{x}{i}" for i in range(8)] for x in "abc"], ["t"]]
+    edges = [(a, b) for here, there in itertools.pairwise(layers) for a in here for b in there] + [(a, b) for i in range(3) for a, b in (("s", f"m{i}"), (f"m{i}", "t"))]
+    stored = []
+    monkeypatch.setattr(A, "_cp", lambda df, keep=A._cp: stored.append(keep(df)) or stored[-1])
+    found = A.k_shortest_paths(spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame([("s", "t")], "source string, target string"))
+    assert [r["route"] for r in found.orderBy("index").collect()] == [["s", f"m{i}", "t"] for i in range(3)]
+    assert max(df.count() for df in stored) <= len(edges)
+
+
 def test_louvain_finds_planted_communities(spark):
     groups = [[f"G{g}M{i}" for i in range(6)] for g in range(3)]
     edges = [(a, b) for grp in groups for a, b in itertools.combinations(grp, 2)]
