@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import itertools
 import random
 
@@ -156,3 +157,29 @@ def test_louvain_finds_planted_communities(spark):
     assert len({comm[grp[0]] for grp in groups}) == 3
     q = A.partition_modularity(A.louvain(nodes, e), e).first()[0]
     assert q > 0.5
+
+
+def test_fastrp(spark, monkeypatch):
+    ids, edges = _graph(5)
+    nodes, e = _frames(spark, [*ids, "alone"], edges)
+    near = collections.defaultdict(set)
+    for a, b in _simple(edges):
+        near[a].add(b)
+        near[b].add(a)
+    kept = []
+    monkeypatch.setattr(A, "_cp", lambda df, keep=A._cp: kept.append(keep(df)) or kept[-1])
+    found = {r["id"]: r["embedding"] for r in A.fastrp(nodes, e, 40, (0.5, 1.0)).collect()}
+
+    def sign(node, j):
+        u = int(hashlib.md5(f"{node}|{j}|42".encode()).hexdigest()[:8], 16) / 2**32
+        return -(3**0.5) if u < 1 / 6 else 3**0.5 if u < 2 / 6 else 0.0
+
+    v, want = {i: [sign(i, j) for j in range(40)] for i in ids}, {i: [0.0] * 40 for i in [*ids, "alone"]}
+    for weight in (0.5, 1.0):
+        v = {i: [sum(v[n][j] for n in near[i]) / max(1, len(near[i])) for j in range(40)] for i in ids}
+        for i in ids:
+            length = sum(x * x for x in v[i]) ** 0.5
+            want[i] = [t + (weight * x / length if length else 0) for t, x in zip(want[i], v[i])]
+    assert found == {i: pytest.approx(w, abs=1e-9) for i, w in want.items()}
+    # A vector takes a row for each 32 numbers, not one for each number.
+    assert max(df.count() for df in kept) <= max(2 * len(found), 2 * len(_simple(edges)))
