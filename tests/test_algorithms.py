@@ -159,6 +159,32 @@ def test_louvain_finds_planted_communities(spark):
     assert q > 0.5
 
 
+def _jaccard(sets, k):
+    out = {}
+    for e, s in sets.items():
+        near = sorted((-len(s & o) / len(s | o), x) for x, o in sets.items() if x != e and s & o)
+        out |= {(e, x): pytest.approx(-v) for v, x in near[:k]}
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_jaccard_top_k(spark, seed):
+    rnd = random.Random(seed)
+    sets = {f"E{i:03d}": {f"S{min(rnd.randrange(12), rnd.randrange(12))}" for _ in range(rnd.randint(1, 7))} for i in range(150)}
+    found = A.jaccard_top_k(spark.createDataFrame([(e, i) for e, s in sets.items() for i in s], "entity string, item string"), 3).collect()
+    assert {(r["entity"], r["other"]): r["similarity"] for r in found} == _jaccard(sets, 3)
+    assert len(found) == len({(r["entity"], r["other"]) for r in found})
+
+
+def test_jaccard_top_k_of_an_item_that_all_hold(spark):
+    # Pairing all holders with each other would take ten billion rows.
+    m = spark.range(100_000).selectExpr("format_string('E%06d', id) AS entity", "'S1' AS item")
+    found = A.jaccard_top_k(m, 2).filter("entity IN ('E000000', 'E099999')").collect()
+    assert sorted((r["entity"], r["other"], r["similarity"]) for r in found) == [
+        ("E000000", "E000001", 1.0), ("E000000", "E000002", 1.0), ("E099999", "E000000", 1.0), ("E099999", "E000001", 1.0)
+    ]
+
+
 def test_fastrp(spark, monkeypatch):
     ids, edges = _graph(5)
     nodes, e = _frames(spark, [*ids, "alone"], edges)
