@@ -35,6 +35,23 @@ def test_every_tied_route_returns(spark):
     assert paths.all_shortest_routes(nodes, edges, pairs.filter("target = 'g' AND source = 'a'"), 3).count() == 0
 
 
+def test_routes_avoid_the_payers_of_a_busy_account(spark, monkeypatch):
+    links = [*zip("sabch", "abcht"), *((f"n{i}", "h") for i in range(500))]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in {n for link in links for n in link}], "id string")
+    levels = []
+
+    def counted(df, name, keep=paths.materialize):
+        kept = keep(df, name)
+        levels.append(kept.count() if name == "route-level" else 0)
+        return kept
+
+    monkeypatch.setattr(paths, "materialize", counted)
+    found = paths.all_shortest_routes(nodes, edges, spark.createDataFrame([("s", "t")], "source string, target string"), 6)
+    assert [(r["hops"], r["route"]) for r in found.collect()] == [(5, list("sabcht"))]
+    assert sum(levels) < 20
+
+
 def test_routes_are_as_many_as_counted(spark, odd):
     pairs = network.DEFAULT_ACCOUNT_PAIRS
     counts = {(r["source"], r["target"]): (r["hops"], r["path_count"]) for r in network.shortest_transfer_paths(spark, odd, pairs).collect() if r["hops"] is not None}
